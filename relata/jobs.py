@@ -383,32 +383,36 @@ def onboard_stream(
     """Run the onboarding stream over the arriving characters until caught up; return its result."""
     club = load_club(spark, folder)
     output, checkpoint = _stream_dirs(spark, out, "onboard-stream")
-    source = f"{folder.rstrip('/')}/{NEW_CHARACTERS.name}.parquet"
-    streams.onboard_stream(spark, club, source, output, checkpoint, campaign_id, as_of).awaitTermination()
+    streams.onboard_stream(
+        spark, club, folder, output, checkpoint, campaign_id, as_of, pattern=f"{NEW_CHARACTERS.name}.parquet"
+    ).awaitTermination()
     return streams.read_onboarded(spark, output)
 
 
 def daily_revenue_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     shop = load_shop(spark, folder)
     output, checkpoint = _stream_dirs(spark, out, "revenue-stream")
-    source = f"{folder.rstrip('/')}/shop_order_lines.parquet"
-    streams.daily_revenue_stream(spark, shop, source, output, checkpoint).awaitTermination()
+    streams.daily_revenue_stream(
+        spark, shop, folder, output, checkpoint, pattern="shop_order_lines.parquet"
+    ).awaitTermination()
     return streams.read_daily_revenue(spark, output)
 
 
 def player_visits_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     club = load_club(spark, folder)
     output, checkpoint = _stream_dirs(spark, out, "visits-stream")
-    source = f"{folder.rstrip('/')}/player_in_session.parquet"
-    streams.player_visits_stream(spark, club, source, output, checkpoint).awaitTermination()
+    streams.player_visits_stream(
+        spark, club, folder, output, checkpoint, pattern="player_in_session.parquet"
+    ).awaitTermination()
     return streams.read_player_visits(spark, output)
 
 
 def new_character_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     club = load_club(spark, folder)
     output, checkpoint = _stream_dirs(spark, out, "quarantine-stream")
-    source = f"{folder.rstrip('/')}/{NEW_CHARACTERS.name}.parquet"
-    streams.new_character_quarantine(spark, club, source, output, checkpoint).awaitTermination()
+    streams.new_character_quarantine(
+        spark, club, folder, output, checkpoint, pattern=f"{NEW_CHARACTERS.name}.parquet"
+    ).awaitTermination()
     return streams.read_decisions(spark, output)
 
 
