@@ -462,6 +462,16 @@ def publish_views(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- synthetic data -------------------------------------------------------------
 
+def generate_players(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """A synthetic player for every distinct player id of the given players."""
+    return synthetic.generate_players(load_club(spark, folder).players, seed)
+
+
+def generate_campaigns(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """A synthetic campaign for every distinct campaign id of the given campaigns."""
+    return synthetic.generate_campaigns(load_club(spark, folder).campaigns, seed)
+
+
 def generate_sessions(spark: SparkSession, folder: str, lo: int = 5, hi: int = 16, seed: int = 7) -> DataFrame:
     return synthetic.generate_sessions(load_club(spark, folder).campaigns, lo, hi, seed)
 

@@ -80,7 +80,8 @@ def consistent_subset(
     """Keep the largest rule-abiding part of the tables; write kept and dropped rows under ``out``.
 
     Entity tables: exact copies count once, a key held by differing rows
-    drops all of them, rows breaking a NULL, length or check rule drop.
+    drops all of them, rows breaking a NULL, length or check rule drop (every
+    copy, under that rule; only copies of kept rows drop as ``repeat``).
     Bridge tables: rows with a NULL drop, repeats stay. Then rows whose
     non-NULL reference names no kept parent drop. Dropped rows are written
     to ``out/dropped/<table>`` with a ``reason``; kept rows to ``out/kept/<table>``.
@@ -102,7 +103,7 @@ def consistent_subset(
                 "_reason",
                 F.when(F.col("_variants") > 1, F.lit("key_conflict")).otherwise(_first_reason(spec)),
             ).drop("_variants")
-            extra = rows.where(F.col("_copies") > 1).select(
+            extra = rows.where((F.col("_copies") > 1) & F.col("_reason").isNull()).select(
                 *cols, (F.col("_copies") - 1).alias("_n"), F.lit("repeat").alias("reason")
             )
             bad = rows.where(F.col("_reason").isNotNull()).select(

@@ -47,7 +47,7 @@ def _pick(values: list[str], index: Column) -> Column:
 def generate_players(ids: DataFrame, seed: int = 7) -> DataFrame:
     """Players for the given ``player_id`` values: a random full name and a fair-coin weekend flag."""
     pid = [F.col("player_id")]
-    return ids.select("player_id").distinct().select(
+    return ids.where(F.col("player_id").isNotNull()).select("player_id").distinct().select(
         "player_id",
         F.concat_ws(" ", _pick(FIRST_NAMES, draw(seed, "first", pid, len(FIRST_NAMES))),
                     _pick(LAST_NAMES, draw(seed, "last", pid, len(LAST_NAMES)))).alias("full_name"),
@@ -58,7 +58,7 @@ def generate_players(ids: DataFrame, seed: int = 7) -> DataFrame:
 def generate_campaigns(ids: DataFrame, seed: int = 7) -> DataFrame:
     """Campaigns for the given ``campaign_id`` values: a title, a book link, a third finished."""
     cid = [F.col("campaign_id")]
-    return ids.select("campaign_id").distinct().select(
+    return ids.where(F.col("campaign_id").isNotNull()).select("campaign_id").distinct().select(
         "campaign_id",
         F.format_string("The %s %s", _pick(TITLE_ADJECTIVES, draw(seed, "adj", cid, len(TITLE_ADJECTIVES))),
                         _pick(TITLE_NOUNS, draw(seed, "noun", cid, len(TITLE_NOUNS)))).alias("campaign_name"),
