@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relata.operators.changes import _topological
 from relata.operators.integrity import REPORT_SCHEMA, trimmed_length, violation_report
@@ -74,6 +75,14 @@ def _orphan_reason(df: DataFrame, spec: TableSpec, kept: dict[str, DataFrame]) -
     return flagged.withColumn("_orphan", reason).drop(*[f"_ok{i}" for i, _ in marks])
 
 
+def read_decided(spark: SparkSession, spec: TableSpec, root: str, status: str) -> DataFrame:
+    """The ``kept`` or ``dropped`` rows of one table written by ``consistent_subset`` under ``root``."""
+    schema = T.StructType(list(spec.schema.fields) + [
+        T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())
+    ])
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{spec.name}").where(F.col("status") == status)
+
+
 def consistent_subset(
     spark: SparkSession, specs: dict[str, TableSpec], tables: dict[str, DataFrame], out: str
 ) -> DataFrame:
@@ -83,9 +92,10 @@ def consistent_subset(
     drops all of them, rows breaking a NULL, length or check rule drop (every
     copy, under that rule; only copies of kept rows drop as ``repeat``).
     Bridge tables: rows with a NULL drop, repeats stay. Then rows whose
-    non-NULL reference names no kept parent drop. Dropped rows are written
-    to ``out/dropped/<table>`` with a ``reason``; kept rows to ``out/kept/<table>``.
-    Returns (table_name, rows_kept, rows_dropped).
+    non-NULL reference names no kept parent drop. Each table's rows are
+    decided in one pass and written once to ``out/<table>``, partitioned by
+    ``status`` (``kept`` or ``dropped``) with the ``reason`` a row dropped
+    (see ``read_decided``). Returns (table_name, rows_kept, rows_dropped).
     """
     root = out.rstrip("/")
     kept: dict[str, DataFrame] = {}
@@ -116,13 +126,11 @@ def consistent_subset(
             dropped_first = flagged.where(F.col("reason").isNotNull())
             candidates = flagged.where(F.col("reason").isNull()).select(*cols)
         checked = _orphan_reason(candidates, spec, kept)
-        orphans = checked.where(F.col("_orphan").isNotNull()).select(*cols, F.col("_orphan").alias("reason"))
-        good = checked.where(F.col("_orphan").isNull()).select(*cols)
-        good.write.mode("errorifexists").parquet(f"{root}/kept/{name}")
-        dropped_first.select(*cols, "reason").unionByName(orphans).write.mode("errorifexists").parquet(
-            f"{root}/dropped/{name}"
-        )
-        kept[name] = spark.read.schema(spec.schema).parquet(f"{root}/kept/{name}")
+        decided = dropped_first.select(*cols, "reason").unionByName(
+            checked.select(*cols, F.col("_orphan").alias("reason"))
+        ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("dropped")))
+        decided.write.partitionBy("status").mode("errorifexists").parquet(f"{root}/{name}")
+        kept[name] = read_decided(spark, spec, root, "kept").select(*cols)
         given = tables[name].agg(F.count(F.lit(1)).alias("given"))
         kept_count = kept[name].select(F.count(F.lit(1))).scalar()
         summary.append(

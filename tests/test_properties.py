@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relata import jobs
+from relata.operators.cleaning import read_decided
 from relata.operators.integrity import violation_report
 from relata.operators.ordering import number_rows, with_previous
 from relata.plans import synthetic
@@ -82,11 +83,13 @@ def test_consistent_subset_matches_brute_force(spark, data_root, scratch, sub):
     got = {r["table_name"]: (r["rows_kept"], r["rows_dropped"])
            for r in jobs.consistent_subset(spark, folder, out=f"{scratch}/subset").collect()}
     assert got == brute_force_subset(folder)
-    kept = {t: spark.read.schema(CLUB_SPECS[t].schema).parquet(f"{scratch}/subset/kept/{t}") for t in CLUB_SPECS}
+    kept = {t: read_decided(spark, s, f"{scratch}/subset", "kept").drop("reason", "status")
+            for t, s in CLUB_SPECS.items()}
     report = violation_report(CLUB_SPECS, kept).collect()
     assert [r for r in report if r["violations"] != 0] == []
-    dropped = sum(spark.read.parquet(f"{scratch}/subset/dropped/{t}").count() for t in CLUB_SPECS)
-    assert dropped == sum(v[1] for v in got.values())
+    dropped = {t: read_decided(spark, s, f"{scratch}/subset", "dropped") for t, s in CLUB_SPECS.items()}
+    assert sum(d.count() for d in dropped.values()) == sum(v[1] for v in got.values())
+    assert all(d.where(F.col("reason").isNull()).isEmpty() for d in dropped.values())
 
 
 # --- numbering without one task per group -------------------------------------------
