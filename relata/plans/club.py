@@ -528,14 +528,24 @@ def _masked_session_people(pairs: DataFrame, club: Club) -> DataFrame:
     )
 
 
-def _owners_and_attendees(club: Club) -> tuple[DataFrame, DataFrame]:
-    owners = _masked_session_people(_owned_appearances(club), club)
-    attendees = _masked_session_people(
-        club.attendance.select("session_id", "player_id").distinct(), club
-    )
+def _owner_and_attendee_pairs(club: Club) -> tuple[DataFrame, DataFrame]:
+    """Distinct (session_id, player_id) of owners of non-NPC appearances, and of attendees."""
+    owners = _owned_appearances(club)
+    attendees = club.attendance.select("session_id", "player_id").distinct()
     return owners, attendees
 
 
+def _people_missing_from(pairs: DataFrame, other: DataFrame, club: Club) -> DataFrame:
+    """``pairs`` absent from ``other``, with masked names and session numbers.
+
+    Both sides would expand a pair into the same (player_id, masked_name,
+    session_id, session_num) rows, so the set difference of the expanded
+    rows is the expansion of the difference of the pairs. The difference is
+    an anti join on two integer keys; only its result is expanded.
+    """
+    return _masked_session_people(pairs.join(other, ["session_id", "player_id"], "left_anti"), club)
+
+
 def _by_session(df: DataFrame) -> DataFrame:
     return df.orderBy(
         F.asc("session_id"), F.asc("player_id"), F.asc_nulls_first("masked_name"), F.asc_nulls_first("session_num")
@@ -544,14 +554,14 @@ def _by_session(df: DataFrame) -> DataFrame:
 
 def owners_not_attending(club: Club) -> DataFrame:
     """Owners of a non-NPC appearance with no attendance record for that session (masked, keep 3)."""
-    owners, attendees = _owners_and_attendees(club)
-    return _by_session(owners.subtract(attendees))
+    owners, attendees = _owner_and_attendee_pairs(club)
+    return _by_session(_people_missing_from(owners, attendees, club))
 
 
 def game_masters(club: Club) -> DataFrame:
     """Attendees who own no non-NPC character appearing in the session (masked, keep 3)."""
-    owners, attendees = _owners_and_attendees(club)
-    return _by_session(attendees.subtract(owners))
+    owners, attendees = _owner_and_attendee_pairs(club)
+    return _by_session(_people_missing_from(attendees, owners, club))
 
 
 _MASK3_SQL = "left(p.full_name, 3) || repeat('*', greatest(length(p.full_name) - 6, 0)) || right(p.full_name, 3)"
