@@ -108,6 +108,21 @@ def test_number_rows_matches_row_number_on_a_skewed_group(spark):
     assert {(r["grp"], r["id"]): r["position"] for r in got.collect()} == expected
 
 
+def test_with_previous_matches_brute_force_on_a_skewed_group(spark):
+    # One group spans every slice; another sits inside one; NULL groups and NULL values included.
+    rows = [("hot", i // 3, i, f"h{i}") for i in range(2000)] + [("cold", i, i, None) for i in range(5)]
+    rows += [(None, 2, 9001, "n2"), (None, 1, 9000, "n1")]
+    df = spark.createDataFrame(rows, "grp string, v long, id long, tag string")
+    got = {(r["grp"], r["id"]): r["prev_tag"]
+           for r in with_previous(df, ["v", "id"], ["grp"], ["tag"], slices=9).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        for before, r in zip([None, *ordered], ordered):
+            expected[(g, r[2])] = before[3] if before else None
+    assert got == expected
+
+
 def test_with_previous_pairs_each_row_with_its_predecessor(spark):
     rows = [(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (2, 9, "z"), (None, 4, "n")]
     df = spark.createDataFrame(rows, "g long, o long, tag string")
