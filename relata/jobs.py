@@ -513,7 +513,7 @@ def generate_club_dataset(spark: SparkSession, folder: str, seed: int = 7, out:
     return _union(counts)
 
 
-# --- reference SQL for the jobs above (DuckDB, views named after the tables) ----
+# --- SQL stating the results of the jobs above (DuckDB, views named after the tables)
 
 def _quote(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
