@@ -98,8 +98,8 @@ def generate_sessions(campaigns: DataFrame, lo: int = 5, hi: int = 16, seed: int
 
 
 def _indexed(df: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """Distinct ``key`` values numbered 0..K-1 in key order, and K as a scalar subquery."""
-    distinct = df.select(key).distinct()
+    """Distinct non-NULL ``key`` values numbered 0..K-1 in key order, and K as a scalar subquery."""
+    distinct = df.where(F.col(key).isNotNull()).select(key).distinct()
     numbered = number_rows(distinct, [key], start=0, name="_idx")
     return numbered, distinct.select(F.count(F.lit(1))).scalar()
 
