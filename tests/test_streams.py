@@ -185,3 +185,26 @@ def test_quarantine_flags_replays_across_restarts(spark, data_root, scratch):
     ledger = BatchLedger(f"{scratch}/out")
     assert ledger.read(spark, "clean", DECISION_SCHEMA).count() == 5
     assert ledger.read(spark, "quarantine", DECISION_SCHEMA).count() == 4
+
+
+def test_quarantine_with_one_character_holding_most_rows(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    club = load_club(spark, folder)
+    source = f"{scratch}/arrivals"
+    t = dt.datetime(2024, 2, 1)
+    # Made-up arrivals: character 77 is replayed 3000 times over two files; 78 and 79 arrive once.
+    hot = [(77, None, "sheet-77", t)] * 2000 + [(78, None, "sheet-78", t)]
+    later = [(77, None, "sheet-77", t)] * 1000 + [(79, None, "sheet-79", t)]
+    _drop(spark.createDataFrame(hot, NEW_CHARACTERS.schema), source, 0)
+    new_character_quarantine(spark, club, source, f"{scratch}/out", f"{scratch}/chk").awaitTermination()
+    _drop(spark.createDataFrame(later, NEW_CHARACTERS.schema), source, 1)
+    new_character_quarantine(spark, club, source, f"{scratch}/out", f"{scratch}/chk").awaitTermination()
+    counts = {
+        (r["char_id"], r["status"], r["reason"]): r["n"]
+        for r in read_decisions(spark, f"{scratch}/out").groupBy("char_id", "status", "reason")
+        .agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    assert counts == {
+        (77, "accepted", None): 1, (77, "rejected", "replay"): 2999,
+        (78, "accepted", None): 1, (79, "accepted", None): 1,
+    }
