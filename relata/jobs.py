@@ -101,6 +101,10 @@ def character_usage(spark: SparkSession, folder: str) -> DataFrame:
     return club_plans.character_usage(load_club(spark, folder))
 
 
+def player_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return club_plans.player_campaigns(load_club(spark, folder))
+
+
 def session_roster(spark: SparkSession, folder: str) -> DataFrame:
     return club_plans.session_roster(load_club(spark, folder))
 

@@ -359,6 +359,44 @@ GROUP BY c.char_id
 """
 
 
+def player_campaigns(club: Club) -> DataFrame:
+    """Each player's attendance per campaign: sessions, records, first and last date.
+
+    One row per (player_id, campaign_id) with at least one attendance record
+    in a session of that campaign: ``sessions`` distinct sessions attended,
+    ``records`` attendance rows (repeats counted, session copies not),
+    ``first_date`` and ``last_date`` over the attended sessions' non-NULL
+    dates. Attendance is counted per (session, player) before it meets the
+    sessions, so a crowded session or a frequent player is one row per pair
+    at the join, and the final aggregation is partial on the map side.
+    """
+    pairs = club.attendance.where(F.col("player_id").isNotNull()).groupBy("session_id", "player_id").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    sessions = club.sessions.select("session_id", "campaign_id", "game_date").distinct()
+    return (
+        pairs.join(sessions, "session_id")
+        .groupBy("player_id", "campaign_id")
+        .agg(
+            _bigint(F.count_distinct("session_id")).alias("sessions"),
+            _bigint(F.sum("records")).alias("records"),
+            F.min("game_date").alias("first_date"),
+            F.max("game_date").alias("last_date"),
+        )
+    )
+
+
+PLAYER_CAMPAIGNS_SQL = """
+SELECT ps.player_id, s.campaign_id,
+       count(DISTINCT ps.session_id)::BIGINT AS sessions, count(*)::BIGINT AS records,
+       min(s.game_date) AS first_date, max(s.game_date) AS last_date
+FROM player_in_session ps
+JOIN (SELECT DISTINCT session_id, campaign_id, game_date FROM club_sessions) s ON s.session_id = ps.session_id
+WHERE ps.player_id IS NOT NULL
+GROUP BY ps.player_id, s.campaign_id
+"""
+
+
 def session_roster(club: Club) -> DataFrame:
     """Per session: distinct attending players, appearing characters and NPCs."""
     players = (
