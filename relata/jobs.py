@@ -105,6 +105,10 @@ def player_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return club_plans.player_campaigns(load_club(spark, folder))
 
 
+def campaign_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return club_plans.campaign_retention(load_club(spark, folder))
+
+
 def session_roster(spark: SparkSession, folder: str) -> DataFrame:
     return club_plans.session_roster(load_club(spark, folder))
 

@@ -397,6 +397,83 @@ GROUP BY ps.player_id, s.campaign_id
 """
 
 
+def campaign_retention(club: Club) -> DataFrame:
+    """How many of a campaign's first-session attendees attend each of its sessions.
+
+    A campaign's sessions are its distinct club_sessions rows; the first is
+    the earliest by game_date (NULL dates last), then session_id. The cohort
+    is the distinct players attending that first session. One row per
+    session of a campaign with a non-empty cohort: ``attendees`` distinct
+    players of the session, ``retained`` those of them in the cohort,
+    ``cohort`` its size and ``share`` = retained / cohort.
+
+    The first session is a partial ``min`` per campaign, so a campaign with a
+    third of all sessions is combined map-side; the cohort is matched by an
+    equi-join on (campaign_id, player_id).
+    """
+    sessions = club.sessions.select("session_id", "campaign_id", "game_date").distinct()
+    firsts = sessions.groupBy("campaign_id").agg(
+        F.min(F.struct(F.col("game_date").isNull(), F.col("game_date"), F.col("session_id"))).alias("_first")
+    ).select("campaign_id", F.col("_first.session_id").alias("first_session"))
+    pairs = (
+        club.attendance.where(F.col("player_id").isNotNull())
+        .select("session_id", "player_id").distinct()
+        .join(sessions.select("session_id", "campaign_id").distinct(), "session_id")
+    )
+    cohort = (
+        pairs.join(firsts, (pairs.campaign_id == firsts.campaign_id) & (pairs.session_id == firsts.first_session))
+        .select(pairs.campaign_id, pairs.player_id, F.lit(True).alias("_in_cohort"))
+    )
+    sizes = cohort.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("cohort"))
+    per_session = (
+        pairs.join(cohort, ["campaign_id", "player_id"], "left")
+        .groupBy("campaign_id", "session_id")
+        .agg(
+            _bigint(F.count(F.lit(1))).alias("attendees"),
+            _bigint(F.count("_in_cohort")).alias("retained"),
+        )
+    )
+    return (
+        sessions.select("campaign_id", "session_id").distinct()
+        .join(sizes, "campaign_id")
+        .join(per_session, ["campaign_id", "session_id"], "left")
+        .select(
+            "campaign_id", "session_id",
+            F.coalesce("attendees", F.lit(0)).cast("bigint").alias("attendees"),
+            F.coalesce("retained", F.lit(0)).cast("bigint").alias("retained"),
+            _bigint(F.col("cohort")).alias("cohort"),
+            (F.coalesce("retained", F.lit(0)) / F.col("cohort").cast("double")).alias("share"),
+        )
+    )
+
+
+CAMPAIGN_RETENTION_SQL = """
+WITH sessions AS (SELECT DISTINCT session_id, campaign_id, game_date FROM club_sessions),
+firsts AS (SELECT campaign_id, session_id AS first_session FROM (
+             SELECT campaign_id, session_id,
+                    row_number() OVER (PARTITION BY campaign_id
+                                       ORDER BY game_date ASC NULLS LAST, session_id) AS rn
+             FROM sessions) WHERE rn = 1),
+pairs AS (SELECT DISTINCT ps.session_id, ps.player_id, s.campaign_id
+          FROM player_in_session ps JOIN (SELECT DISTINCT session_id, campaign_id FROM sessions) s
+            ON s.session_id = ps.session_id
+          WHERE ps.player_id IS NOT NULL),
+cohort AS (SELECT p.campaign_id, p.player_id FROM pairs p
+           JOIN firsts f ON f.campaign_id = p.campaign_id AND f.first_session = p.session_id),
+sizes AS (SELECT campaign_id, count(*) AS cohort FROM cohort GROUP BY campaign_id)
+SELECT s.campaign_id, s.session_id,
+       (SELECT count(*) FROM pairs p WHERE p.campaign_id = s.campaign_id AND p.session_id = s.session_id)::BIGINT
+         AS attendees,
+       (SELECT count(*) FROM pairs p JOIN cohort c ON c.campaign_id = p.campaign_id AND c.player_id = p.player_id
+         WHERE p.campaign_id = s.campaign_id AND p.session_id = s.session_id)::BIGINT AS retained,
+       z.cohort::BIGINT AS cohort,
+       (SELECT count(*) FROM pairs p JOIN cohort c ON c.campaign_id = p.campaign_id AND c.player_id = p.player_id
+         WHERE p.campaign_id = s.campaign_id AND p.session_id = s.session_id) / z.cohort::DOUBLE AS share
+FROM (SELECT DISTINCT campaign_id, session_id FROM sessions) s
+JOIN sizes z ON z.campaign_id = s.campaign_id
+"""
+
+
 def session_roster(club: Club) -> DataFrame:
     """Per session: distinct attending players, appearing characters and NPCs."""
     players = (
