@@ -225,6 +225,10 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return shop_plans.order_totals(load_shop(spark, folder))
 
 
+def customer_first_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return shop_plans.customer_first_orders(load_shop(spark, folder))
+
+
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     return shop_plans.customer_spend(load_shop(spark, folder))
 

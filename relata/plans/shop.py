@@ -322,6 +322,65 @@ GROUP BY o.id
 """
 
 
+def customer_first_orders(shop: Shop) -> DataFrame:
+    """Each customer's first order, its total, and the days until the second order.
+
+    Orders count when both customer_id and order_date are known. Per
+    customer_id, the first order is the earliest by (order_date, id) and the
+    second the next one. ``first_total`` is the sum of quantity x price over
+    the first order's lines whose product exists (0 when none add anything);
+    ``second_date`` and ``days_to_second`` are NULL for one-order customers.
+
+    Both orders are partial ``min`` aggregates per customer, so a customer
+    with a third of all orders is combined map-side; only the lines of
+    first orders are totalled, per order, before they meet the customers.
+    """
+    orders = shop.orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "id", "customer_id", "order_date"
+    )
+    key = F.struct("order_date", "id")
+    first = orders.groupBy("customer_id").agg(F.min(key).alias("_f")).select(
+        "customer_id", F.col("_f.id").alias("first_order_id"), F.col("_f.order_date").alias("first_date")
+    )
+    rest = orders.join(first.select(F.col("first_order_id").alias("id")), "id", "left_anti")
+    second = rest.groupBy("customer_id").agg(F.min(key).alias("_s")).select(
+        "customer_id", F.col("_s.order_date").alias("second_date")
+    )
+    products = shop.products.select(F.col("id").alias("product_id"), "price")
+    totals = (
+        shop.order_lines.select("order_id", "product_id", "quantity")
+        .join(first.select(F.col("first_order_id").alias("order_id")), "order_id", "left_semi")
+        .join(products, "product_id")
+        .groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("price")).alias("_total"))
+    )
+    return (
+        first.join(second, "customer_id", "left")
+        .join(totals, F.col("first_order_id") == F.col("order_id"), "left")
+        .select(
+            "customer_id", "first_order_id", "first_date",
+            _bigint(F.coalesce(F.col("_total"), F.lit(0))).alias("first_total"),
+            "second_date",
+            F.datediff("second_date", "first_date").alias("days_to_second"),
+        )
+    )
+
+
+CUSTOMER_FIRST_ORDERS_SQL = """
+WITH o AS (SELECT id, customer_id, order_date FROM shop_orders
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, id) AS rn FROM o),
+t AS (SELECT l.order_id, sum(l.quantity * p.price) AS total
+      FROM shop_order_lines l JOIN shop_products p ON p.id = l.product_id GROUP BY l.order_id)
+SELECT f.customer_id, f.id AS first_order_id, f.order_date AS first_date,
+       coalesce(t.total, 0)::BIGINT AS first_total, s.order_date AS second_date,
+       (s.order_date - f.order_date)::INTEGER AS days_to_second
+FROM r f
+LEFT JOIN r s ON s.customer_id = f.customer_id AND s.rn = 2
+LEFT JOIN t ON t.order_id = f.id
+WHERE f.rn = 1
+"""
+
+
 def customer_spend(shop: Shop) -> DataFrame:
     """Every customer's order count and total spend; 0, never NULL."""
     spend = (
