@@ -206,21 +206,26 @@ GROUP BY o.order_date
 """
 
 
-def daily_revenue_change(shop: Shop) -> DataFrame:
+def daily_revenue_change(shop: Shop, zero_days: str = "fail") -> DataFrame:
     """Each sales date's revenue, change since the previous sales date, and that change in % of the day.
 
     The window runs over one row per date - a table bounded by the calendar,
     not by the number of lines - so an unpartitioned window is cheap here. A
     day whose revenue is 0 raises a division error, as the percentage is of
-    the current day.
+    the current day; with ``zero_days="null"`` its percentage is NULL instead.
     """
+    if zero_days not in ("fail", "null"):
+        raise ValueError("zero_days must be 'fail' or 'null'")
     daily = daily_revenue(shop)
     by_date = Window.orderBy(F.col("date").asc_nulls_last())
     diff = F.col("day_sum") - F.lag("day_sum", 1, 0).over(by_date)
-    pct = F.when(
-        F.col("day_sum") == F.lit(0),
-        F.raise_error(F.lit("division by zero: a sales date has zero revenue")),
-    ).otherwise(F.col("difference") / F.col("day_sum").cast("double") * F.lit(100.0))
+    on_zero = (
+        F.raise_error(F.lit("division by zero: a sales date has zero revenue"))
+        if zero_days == "fail" else F.lit(None).cast("double")
+    )
+    pct = F.when(F.col("day_sum") == F.lit(0), on_zero).otherwise(
+        F.col("difference") / F.col("day_sum").cast("double") * F.lit(100.0)
+    )
     return (
         daily.withColumn("difference", _bigint(diff))
         .withColumn("percent_dif", pct.cast("double"))

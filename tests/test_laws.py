@@ -86,3 +86,5 @@ def test_a_day_without_revenue_fails_the_change_report(spark):
     assert [r["day_sum"] for r in shop_plans.daily_revenue(shop).orderBy("date").collect()] == [20, 0]
     with pytest.raises(Exception, match="zero revenue"):
         shop_plans.daily_revenue_change(shop).collect()
+    tolerant = shop_plans.daily_revenue_change(shop, zero_days="null").collect()
+    assert [(r["day_sum"], r["difference"], r["percent_dif"]) for r in tolerant] == [(20, 20, 100.0), (0, -20, None)]
