@@ -8,7 +8,8 @@ below the shared folder.
 
 ``publish_views`` names report DataFrames as temporary views. The views are
 plans over the table files, so they read the tables each time they are
-queried.
+queried; Spark keeps each view's file listing from when it was created, so
+publishing again (which replaces the views) picks up files added since.
 """
 
 from __future__ import annotations
