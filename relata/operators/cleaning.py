@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relata.operators.changes import _topological
+from relata.operators.expand import repeat_rows
 from relata.operators.integrity import REPORT_SCHEMA, trimmed_length, violation_report
 from relata.sources.tables import TableSpec
 
@@ -53,11 +54,6 @@ def _first_reason(spec: TableSpec) -> Column:
     return reason
 
 
-def _repeat(df: DataFrame, n: str) -> DataFrame:
-    """Each row ``n`` times."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(n).cast("int")))).drop("_copy", n)
-
-
 def _orphan_reason(df: DataFrame, spec: TableSpec, kept: dict[str, DataFrame]) -> DataFrame:
     """Add ``_orphan``: the first reference column naming no kept parent row, or NULL."""
     reason = F.lit(None).cast("string")
@@ -119,7 +115,7 @@ def consistent_subset(
             bad = rows.where(F.col("_reason").isNotNull()).select(
                 *cols, F.col("_copies").alias("_n"), F.col("_reason").alias("reason")
             )
-            dropped_first = _repeat(extra.unionByName(bad), "_n")
+            dropped_first = repeat_rows(extra.unionByName(bad), "_n")
             candidates = rows.where(F.col("_reason").isNull()).select(*cols)
         else:
             flagged = df.withColumn("reason", _first_reason(spec))

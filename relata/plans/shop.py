@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relata.operators.expand import repeat_rows
 from relata.operators.ordering import join_null_safe
 from relata.sources.tables import Shop
 
@@ -94,7 +95,6 @@ def customer_min_price_sql(type_id: int = 1) -> str:
     return f"SELECT customer_id, min(price) AS min_price FROM ({_customer_lines_sql(type_id)}) GROUP BY customer_id"
 
 
-COPIES_PER_CHUNK = 1024
 ROWS_PER_TASK = 8_000_000
 
 
@@ -104,11 +104,9 @@ def min_price_matches(shop: Shop, type_id: int = 1) -> DataFrame:
     Minimums are first counted per price, so the join is one-to-one on price
     and no many-to-many shuffle happens. The output is many times larger than
     the lines, so partitions are sized by output rows rather than input
-    bytes: each line's copies are cut into chunks of at most
-    ``COPIES_PER_CHUNK``, the chunks are spread round-robin over enough
-    partitions for about ``ROWS_PER_TASK`` output rows each, and only then
-    expanded. A price that is every customer's minimum therefore cannot load
-    one task with its copies.
+    bytes: about ``ROWS_PER_TASK`` each, from the exact output count, and
+    ``repeat_rows`` spreads each line's copies in bounded pieces, so a price
+    that is every customer's minimum cannot load one task with its copies.
     """
     per_price = (
         customer_min_price(shop, type_id).where(F.col("min_price").isNotNull())
@@ -116,23 +114,15 @@ def min_price_matches(shop: Shop, type_id: int = 1) -> DataFrame:
     )
     lines = _customer_lines(shop, type_id)
     matched = lines.join(per_price, F.col("price") == F.col("min_price"))
-    spark = matched.sparkSession
     total = (
         lines.groupBy("price").agg(F.count(F.lit(1)).alias("_lines"))
         .join(per_price, F.col("price") == F.col("min_price"))
         .agg(F.sum(F.col("_lines") * F.col("customers")))
         .first()[0]
     ) or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_TASK))
-    chunk = F.lit(COPIES_PER_CHUNK)
-    chunks = matched.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("customers") - 1) / chunk).cast("int")))
-    ).withColumn("_copies", F.least(chunk, F.col("customers") - F.col("_chunk") * chunk))
-    return (
-        chunks.repartition(parts)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select("customer_id", "name", "product_name", "price")
-    )
+    floor = int(matched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(floor, -(-total // ROWS_PER_TASK))
+    return repeat_rows(matched, "customers", partitions=parts).select("customer_id", "name", "product_name", "price")
 
 
 def min_price_matches_sql(type_id: int = 1) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from relata import jobs
 from relata.operators.cleaning import read_decided
+from relata.operators.expand import repeat_rows
 from relata.operators.integrity import violation_report
 from relata.operators.ordering import number_rows, with_previous
 from relata.plans import synthetic
@@ -92,6 +93,20 @@ def test_consistent_subset_matches_brute_force(spark, data_root, scratch, sub):
     assert all(d.where(F.col("reason").isNull()).isEmpty() for d in dropped.values())
 
 
+# --- repeating counted rows -----------------------------------------------------------
+
+def test_repeat_rows_matches_brute_force_with_a_hot_row(spark):
+    # One row stands for 3000 copies; zero, negative and NULL counts give nothing.
+    rows = [("hot", 3000), ("one", 1), ("few", 7), ("none", 0), ("minus", -2), ("unknown", None), ("few", 7)]
+    df = spark.createDataFrame(rows, "tag string, n long")
+    got = repeat_rows(df, "n", partitions=5, chunk=64)
+    assert got.columns == ["tag"]
+    counts = {r["tag"]: r["c"] for r in got.groupBy("tag").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert counts == {"hot": 3000, "one": 1, "few": 14}
+    per_task = got.rdd.glom().map(len).collect()
+    assert max(per_task) < 3000
+
+
 # --- numbering without one task per group -------------------------------------------
 
 def test_number_rows_matches_row_number_on_a_skewed_group(spark):
