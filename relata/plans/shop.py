@@ -122,7 +122,9 @@ def min_price_matches(shop: Shop, type_id: int = 1) -> DataFrame:
     ) or 0
     floor = int(matched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(floor, -(-total // ROWS_PER_TASK))
-    return repeat_rows(matched, "customers", partitions=parts).select("customer_id", "name", "product_name", "price")
+    return repeat_rows(matched, "customers", partitions=parts, spread_all=True).select(
+        "customer_id", "name", "product_name", "price"
+    )
 
 
 def min_price_matches_sql(type_id: int = 1) -> str:
