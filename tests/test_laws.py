@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from relata.operators import changes
+from relata.operators.ordering import join_null_safe
 from relata.plans import shop as shop_plans
 from relata.sources.tables import ALL_SPECS, NEW_CHARACTERS, Shop
 
@@ -88,3 +89,26 @@ def test_a_day_without_revenue_fails_the_change_report(spark):
         shop_plans.daily_revenue_change(shop).collect()
     tolerant = shop_plans.daily_revenue_change(shop, zero_days="null").collect()
     assert [(r["day_sum"], r["difference"], r["percent_dif"]) for r in tolerant] == [(20, 20, 100.0), (0, -20, None)]
+
+
+def test_owner_resolution_by_exact_name(spark):
+    # Made-up players: two share a name, one name differs only by case or a trailing space.
+    players = _frame(spark, "club_players", [(1, "Ann Lee", True), (2, "Ann Lee", False), (3, "Bo Kim", True),
+                                             (3, "Bo Kim", True), (4, "bo kim", False), (5, None, True)])
+    t0 = dt.datetime(2024, 1, 1)
+    arrivals = spark.createDataFrame(
+        [(10, "Ann Lee", "s10", t0), (11, "Bo Kim", "s11", t0), (12, "Bo Kim ", "s12", t0),
+         (13, "Nobody", "s13", t0), (14, None, "s14", t0), (11, "Bo Kim", "s11", t0)],
+        NEW_CHARACTERS.schema,
+    )
+    inserted, rejected = changes.owned_character_inserts(arrivals, players)
+    assert sorted(map(tuple, inserted.collect()), key=repr) == sorted(
+        [(11, 3, "s11"), (12, None, "s12"), (13, None, "s13")], key=repr)
+    assert [(r["char_id"], r["reason"]) for r in rejected.collect()] == [(10, "ambiguous owner")]
+
+
+def test_null_safe_join_pairs_nulls(spark):
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c")], "k long, x string")
+    right = spark.createDataFrame([(1, 10), (None, 20)], "k long, y long")
+    got = sorted(map(tuple, join_null_safe(left, right, ["k"]).collect()), key=repr)
+    assert got == sorted([(1, "a", 10), (None, "b", 20)], key=repr)
