@@ -208,3 +208,18 @@ def test_quarantine_with_one_character_holding_most_rows(spark, data_root, scrat
         (77, "accepted", None): 1, (77, "rejected", "replay"): 2999,
         (78, "accepted", None): 1, (79, "accepted", None): 1,
     }
+
+
+def test_onboard_stream_with_one_character_holding_most_rows(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    club = load_club(spark, folder)
+    source = f"{scratch}/arrivals"
+    t = dt.datetime(2024, 3, 1)
+    # Made-up arrivals: character 88 is replayed 3000 times over two files; 89 arrives once in the second.
+    _drop(spark.createDataFrame([(88, None, "sheet-88", t)] * 2000, NEW_CHARACTERS.schema), source, 0)
+    _onboard(spark, club, source, scratch)
+    _drop(spark.createDataFrame([(88, None, "sheet-88", t)] * 1000 + [(89, None, "sheet-89", t)],
+                                NEW_CHARACTERS.schema), source, 1)
+    rows = _onboard(spark, club, source, scratch).collect()
+    assert sorted(r["char_id"] for r in rows) == [88, 89]
+    assert len({r["session_id"] for r in rows}) == 2
