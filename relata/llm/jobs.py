@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm import decontamination, language, mixing, near_duplicates as simhash, token_records
+from relata.llm import decontamination, host_quality, language, language_model, licenses, mixing, near_duplicates as simhash, token_records
 from relata.session import fresh_dir
 
 SHINGLE_WORDS = 3
@@ -81,3 +81,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", _held_out(3, 1).alias("held_out"), language.predicted_language(F.col("text"), profiles).alias("found")
     )
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measures and whether it is kept, given how its host's documents do."""
+    return host_quality.judge_by_host(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence phrases and notices in every document."""
+    return licenses.license_labels(_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a language model learned from six sevenths of them."""
+    return language_model.score_documents(_table(spark, folder, "documents"), _held_out(7, 2))
