@@ -7,7 +7,7 @@ the probabilities after any history add up to exactly one. What discounting the
 single words frees belongs to words never seen at all, taken as one.
 
 Most pairs of words occur once, so a table of pairs is about as large as the
-text. It is kept in partitions by ranges of 64-bit hashes and never gathered:
+text. It is kept in partitions by ranges of hashes and never gathered:
 
 1. Documents are dealt into blocks. Each block lists its distinct words and
    pairs with their counts, sorted by hash and cut where the partitions end.
@@ -32,10 +32,11 @@ from pyspark.sql import functions as F
 
 from relata.session import fresh_dir
 
-BLOCK_CHARS = 10_000_000
+BLOCK_CHARS = 8_000_000
 LARGEST_DISCOUNTED = 5  # counts above it lose as much as it does
 _END, _START = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b"\n", b"\n\n"))
 _ODD_1, _ODD_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_PAIR_BITS = np.uint64(~0xFF & (1 << 64) - 1)  # 56 bits tell pairs apart and take a byte less to send
 _OUTCOME = (
     "kind string, row_id bigint, doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, "
     "train_tokens bigint, base_score double, score double, history bigint, n bigint, kept double, seen_share double"
@@ -62,7 +63,7 @@ class _Block:
         self.histories = np.roll(self.words, 1)
         self.histories[self.starts] = _START
         pairs = self.histories * _ODD_1 + self.words
-        self.pairs = (pairs ^ (pairs >> np.uint64(32))) * _ODD_2
+        self.pairs = (pairs ^ (pairs >> np.uint64(32))) * _ODD_2 & _PAIR_BITS
 
     @property
     def starts(self) -> np.ndarray:
@@ -231,7 +232,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     outcome = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _score(id_type), _OUTCOME.format(id_type=id_type)
     )
-    outcome.write.partitionBy("kind").parquet(f"{out}/scores")
+    outcome.write.partitionBy("kind").option("compression", "zstd").parquet(f"{out}/scores")
     outcome = spark.read.schema(_OUTCOME.format(id_type=id_type)).parquet(f"{out}/scores")
 
     left_over = (1 - F.sum("kept") / F.max("n")) / (1 - F.sum("seen_share"))
