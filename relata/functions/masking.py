@@ -13,7 +13,7 @@ inside whole-stage code generation with no Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -58,3 +58,12 @@ def mask_columns(
     if unknown:
         raise ValueError(f"unknown columns: {unknown}")
     return df.withColumns({c: mask_when(c, cond, keep, symbol) for c in columns})
+
+
+def register_mask_function(spark: SparkSession, name: str = "secret_subsuffix") -> None:
+    """Let SQL text of this session call ``mask`` as ``name(text, keep, symbol)``; the last two may be left out."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, k INT DEFAULT 2, c STRING DEFAULT '*')
+        RETURNS STRING
+        RETURN concat(left(s, k), repeat(c, greatest(char_length(s) - 2 * k, 0)), right(s, k))
+    """)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.functions.masking import mask_columns as _mask_columns
+from relata.functions.masking import mask_columns as _mask_columns, register_mask_function
 from relata.operators import changes, cleaning, integrity
 from relata.plans import club as club_plans
 from relata.plans import masked, onboarding, shop as shop_plans, synthetic
@@ -371,18 +371,28 @@ def onboard_characters(
     spark: SparkSession, folder: str, campaign_id: int = onboarding.WELCOME_CAMPAIGN,
     as_of: dt.date | str | None = None, out: str | None = None,
 ) -> DataFrame:
-    """Welcome session and appearance per arriving character; appends written under ``out``."""
+    """Welcome session and appearance per arriving character; the grown tables are written under ``out``."""
     club = load_club(spark, folder)
     root = _out(spark, out, "onboard")
     plan = onboarding.onboard_characters(club, campaign_id=campaign_id, as_of=as_of)
     plan.rows.write.parquet(f"{root}/onboarded")
     written = spark.read.schema(streams.ONBOARD_SCHEMA).parquet(f"{root}/onboarded")
-    plan.characters.write.parquet(f"{root}/club_characters")
-    written.select("session_id", "campaign_id", "game_date", "session_num").write.parquet(f"{root}/club_sessions")
-    written.select("char_id", "session_id", "is_npc").write.parquet(f"{root}/character_in_session")
+    changes.insert_rows(club.characters, plan.characters).write.parquet(f"{root}/club_characters")
+    changes.insert_rows(club.sessions, written).write.parquet(f"{root}/club_sessions")
+    changes.insert_rows(club.appearances, written).write.parquet(f"{root}/character_in_session")
     return written
 
 
+def onboarding_latency(
+    spark: SparkSession, folder: str, campaign_id: int = onboarding.WELCOME_CAMPAIGN
+) -> DataFrame:
+    """Days from each new character's arrival to its welcome session."""
+    sessions, appearances = (
+        spark.read.parquet(f"{folder}/{name}.parquet") for name in ("onboarded_sessions", "onboarded_appearances")
+    )
+    return onboarding.onboarding_latency(load_club(spark, folder).new_characters, sessions, appearances, campaign_id)
+
+
 def _stream_dirs(spark: SparkSession, out: str | None, label: str) -> tuple[str, str]:
     root = _out(spark, out, label)
     return f"{root}/output", f"{root}/checkpoint"
@@ -442,34 +452,59 @@ def club_csv_export(spark: SparkSession, folder: str, out: str | None = None) ->
 def club_csv_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Export the club tables, then load the export with declared types; rows loaded per table."""
     club = load_club(spark, folder).as_dict()
-    paths = csv.export_tables(club, CLUB_SPECS, _out(spark, out, "club-csv"))
-    loaded = csv.load_tables(spark, CLUB_SPECS, paths)
-    return _union([_count(df, "table_name", n, "rows_loaded") for n, df in loaded.items()])
+    root = _out(spark, out, "club-csv")
+    return load_club_csv(spark, csv.export_tables(club, CLUB_SPECS, f"{root}/csv"), f"{root}/tables")
+
+
+def load_club_csv(spark: SparkSession, paths: dict[str, str], out: str) -> DataFrame:
+    """Load exported club tables into typed tables below ``out``; rows loaded per table.
+
+    Every field is parsed, so any malformed line fails the load.
+    """
+    for name, df in csv.load_tables(spark, CLUB_SPECS, paths).items():
+        df.write.parquet(f"{out}/{name}")
+    return _union([_count(spark.read.parquet(f"{out}/{n}"), "table_name", n, "rows_loaded") for n in CLUB_SPECS])
 
 
 def club_namespace_publish(spark: SparkSession, folder: str, database: str = "club") -> DataFrame:
     return catalog.publish_namespace(spark, database, load_club(spark, folder).as_dict())
 
 
-def report_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine published report views, by view name."""
-    club = load_club(spark, folder)
-    shop = load_shop(spark, folder)
+def report_views() -> dict[str, str]:
+    """The SQL of the nine published report views, by view name."""
     return {
-        "players_only_with_id_on_holidays": masked.masked_weekend_players(club),
-        "characters_shadowed_sheets": masked.masked_character_sheets(club),
-        "is_not_done_campaign": masked.masked_campaign_names(club),
-        "secret_session": masked.masked_session_dates(club),
-        "game_masters": club_plans.owners_not_attending(club),
-        "visits": club_plans.player_visits(club),
-        "customer_to_product": shop_plans.customer_products(shop, ONLINE_COURSES),
-        "most_chip": shop_plans.customer_min_price(shop, ONLINE_COURSES),
-        "sayels_for_day": shop_plans.daily_revenue(shop),
+        "players_only_with_id_on_holidays": masked.MASKED_WEEKEND_PLAYERS_SQL,
+        "characters_shadowed_sheets": masked.MASKED_CHARACTER_SHEETS_SQL,
+        "is_not_done_campaign": masked.MASKED_CAMPAIGN_NAMES_SQL,
+        "secret_session": masked.MASKED_SESSION_DATES_SQL,
+        "game_masters": club_plans.OWNERS_NOT_ATTENDING_SQL,
+        "visits": club_plans.PLAYER_VISITS_SQL,
+        "customer_to_product": shop_plans.customer_products_sql(ONLINE_COURSES),
+        "most_chip": shop_plans.customer_min_price_sql(ONLINE_COURSES),
+        "sayels_for_day": shop_plans.DAILY_REVENUE_SQL,
     }
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.publish_views(report_views(spark, folder))
+    """Name the report views for this session; they read the tables' current files."""
+    return catalog.publish_views(spark, {n: catalog.over_files(sql, folder) for n, sql in report_views().items()})
+
+
+def lasting_views(spark: SparkSession, folder: str, database: str = "reports") -> DataFrame:
+    """Store the report views in a database, where later sessions find them."""
+    views = {n: catalog.over_files(sql, folder) for n, sql in report_views().items()}
+    return catalog.publish_views(spark, views, database)
+
+
+def mask_in_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Player names masked by SQL text that calls the masking function, with and without its defaults."""
+    register_mask_function(spark)
+    return spark.sql(
+        """SELECT player_id, secret_subsuffix(full_name) AS masked,
+                  secret_subsuffix(full_name, 3) AS masked_three, secret_subsuffix(full_name, 3, '#') AS masked_hash
+           FROM {players}""",
+        players=load_club(spark, folder).players,
+    )
 
 
 # --- synthetic data -------------------------------------------------------------
@@ -654,23 +689,6 @@ SELECT char_id, arrived_at, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejec
 
 
 def publish_views_sql() -> str:
-    from relata.plans.club import OWNERS_NOT_ATTENDING_SQL, PLAYER_VISITS_SQL
-    from relata.plans.masked import (
-        MASKED_CAMPAIGN_NAMES_SQL, MASKED_CHARACTER_SHEETS_SQL, MASKED_SESSION_DATES_SQL, MASKED_WEEKEND_PLAYERS_SQL,
-    )
-    from relata.plans.shop import DAILY_REVENUE_SQL, customer_min_price_sql, customer_products_sql
-
-    views = {
-        "players_only_with_id_on_holidays": MASKED_WEEKEND_PLAYERS_SQL,
-        "characters_shadowed_sheets": MASKED_CHARACTER_SHEETS_SQL,
-        "is_not_done_campaign": MASKED_CAMPAIGN_NAMES_SQL,
-        "secret_session": MASKED_SESSION_DATES_SQL,
-        "game_masters": OWNERS_NOT_ATTENDING_SQL,
-        "visits": PLAYER_VISITS_SQL,
-        "customer_to_product": customer_products_sql(ONLINE_COURSES),
-        "most_chip": customer_min_price_sql(ONLINE_COURSES),
-        "sayels_for_day": DAILY_REVENUE_SQL,
-    }
     return "\nUNION ALL\n".join(
-        f"SELECT '{v}' AS view_name, count(*)::BIGINT AS rows FROM ({sql}) AS t" for v, sql in views.items()
+        f"SELECT '{v}' AS view_name, count(*)::BIGINT AS rows FROM ({sql}) AS t" for v, sql in report_views().items()
     )

@@ -55,14 +55,17 @@ def _first_reason(spec: TableSpec) -> Column:
 
 
 def _orphan_reason(df: DataFrame, spec: TableSpec, kept: dict[str, DataFrame]) -> DataFrame:
-    """Add ``_orphan``: the first reference column naming no kept parent row, or NULL."""
+    """Add ``_orphan``: the first reference column naming no kept parent row, or NULL.
+
+    Kept parents hold each key once, so the join repeats no row.
+    """
     reason = F.lit(None).cast("string")
     flagged = df
     marks = []
     for i, fk in enumerate(spec.foreign_keys):
         if fk.parent not in kept:
             continue
-        keys = kept[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).distinct().withColumn(f"_ok{i}", F.lit(True))
+        keys = kept[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).withColumn(f"_ok{i}", F.lit(True))
         flagged = flagged.join(keys, fk.column, "left")
         marks.append((i, fk.column))
     for i, column in reversed(marks):

@@ -68,25 +68,14 @@ def masked_session_dates(club: Club) -> DataFrame:
 
 
 MASKED_SESSION_DATES_SQL = f"""
-SELECT c.campaign_name, {_mask_sql("strftime(s.game_date, '%Y-%m-%d')", 2)} AS game_date
+SELECT c.campaign_name, {_mask_sql("CAST(s.game_date AS STRING)", 2)} AS game_date
 FROM club_sessions s JOIN club_campaigns c ON c.campaign_id = s.campaign_id WHERE c.is_done = false
 UNION
-SELECT c.campaign_name, strftime(s.game_date, '%Y-%m-%d') AS game_date
+SELECT c.campaign_name, CAST(s.game_date AS STRING) AS game_date
 FROM club_sessions s JOIN club_campaigns c ON c.campaign_id = s.campaign_id WHERE c.is_done = true
 """
 
 
-def masked_customers(
-    shop: Shop,
-    columns: tuple[str, ...] = ("name", "email"),
-    keep: int = 2,
-    symbol: str = "*",
-    when: Column | str | None = None,
-) -> DataFrame:
-    """Every customer with the chosen columns masked on all rows or where ``when`` holds."""
-    return mask_columns(shop.customers.select("id", "name", "email"), columns, keep, symbol, when)
-
-
 MASKED_CUSTOMERS_SQL = f"""
 SELECT id, {_mask_sql('name', 2)} AS name, {_mask_sql('email', 2)} AS email FROM shop_customers
 """

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relata.operators.expand import repeat_rows
+from relata.session import shared_dir
 from relata.operators.ordering import join_null_safe
 from relata.sources.tables import Shop
 
@@ -101,6 +102,7 @@ ROWS_PER_TASK = 8_000_000
 def min_price_matches(shop: Shop, type_id: int = 1) -> DataFrame:
     """Each purchase line repeated once per customer whose minimum equals its price.
 
+    The purchase lines are stored once, as everything else follows from them.
     Minimums are first counted per price, so the join is one-to-one on price
     and no many-to-many shuffle happens. The output is many times larger than
     the lines, so partitions are sized by output rows rather than input
@@ -108,11 +110,12 @@ def min_price_matches(shop: Shop, type_id: int = 1) -> DataFrame:
     ``repeat_rows`` spreads each line's copies in bounded pieces, so a price
     that is every customer's minimum cannot load one task with its copies.
     """
+    shared_dir(shop.products.sparkSession)
+    lines = _customer_lines(shop, type_id).checkpoint()
     per_price = (
-        customer_min_price(shop, type_id).where(F.col("min_price").isNotNull())
+        lines.groupBy("customer_id").agg(F.min("price").alias("min_price")).where(F.col("min_price").isNotNull())
         .groupBy("min_price").agg(F.count(F.lit(1)).alias("customers"))
     )
-    lines = _customer_lines(shop, type_id)
     matched = lines.join(per_price, F.col("price") == F.col("min_price"))
     total = (
         lines.groupBy("price").agg(F.count(F.lit(1)).alias("_lines"))
@@ -122,7 +125,7 @@ def min_price_matches(shop: Shop, type_id: int = 1) -> DataFrame:
     ) or 0
     floor = int(matched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(floor, -(-total // ROWS_PER_TASK))
-    return repeat_rows(matched, "customers", partitions=parts, spread_all=True).select(
+    return repeat_rows(matched, "customers", partitions=parts).select(
         "customer_id", "name", "product_name", "price"
     )
 

@@ -164,10 +164,12 @@ def generate_appearances(
         raise ValueError("need 0 <= lo <= hi")
     chars, count = _indexed(characters, "char_id")
     sid = F.col("session_id")
-    slots = sessions.select("session_id").distinct().select(
-        "session_id",
-        F.explode(F.sequence(F.lit(1), (F.lit(lo) + draw(seed, "cast", [sid], hi - lo + 1)).cast("int"))).alias("slot"),
-    ).where(F.col("slot") > 0)
+    size = (F.lit(lo) + draw(seed, "cast", [sid], hi - lo + 1)).cast("int")
+    slots = (
+        sessions.select("session_id").distinct()
+        .withColumn("_size", size).where(F.col("_size") > 0)
+        .select("session_id", F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("slot"))
+    )
     drawn = slots.withColumn("_idx", draw(seed, "pick", [sid, F.col("slot")], count))
     picked = drawn.join(chars, "_idx").select("char_id", "session_id")
     return derive_npc_flag(picked, characters)

@@ -1,15 +1,14 @@
 """Publishing tables and views in Spark's catalog.
 
-``publish_namespace`` resets one database holding a set of tables. It only
-ever drops a database that it created itself: such a database carries the
-property ``relata.publisher``; any other database of that name is left
-alone and the job fails instead. A new database is given a fresh location
+``publish_namespace`` resets one database holding a set of tables. It drops
+a database that it created itself, which carries the property
+``relata.publisher``; any other database of that name is left alone and the
+job fails, unless the caller says that it may be replaced. A new database is given a fresh location
 below the shared folder.
 
-``publish_views`` names report DataFrames as temporary views. The views are
-plans over the table files, so they read the tables each time they are
-queried; Spark keeps each view's file listing from when it was created, so
-publishing again (which replaces the views) picks up files added since.
+``publish_views`` stores reports as views, for the session or in a database.
+They are SQL text over the table files, so each query reads the files that are
+there when it runs.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.session import fresh_dir
+from relata.sources.tables import ALL_SPECS
 
 OWNER_PROPERTY = "relata.publisher"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -37,15 +37,17 @@ def _owned_by_us(spark: SparkSession, database: str) -> bool:
     return OWNER_PROPERTY in text
 
 
-def publish_namespace(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> DataFrame:
+def publish_namespace(spark: SparkSession, database: str, tables: dict[str, DataFrame], replace_any: bool = False) -> DataFrame:
     """Drop ``database`` if this library made it, create it afresh and save ``tables`` in it.
 
+    With ``replace_any`` a database made by anyone is dropped with its contents.
+
     Returns (table_name, rows) with every row count read back from the
     database. Running it twice leaves the same tables as running it once.
     """
     db = _check_name(database)
     if spark.catalog.databaseExists(db):
-        if not _owned_by_us(spark, db):
+        if not replace_any and not _owned_by_us(spark, db):
             raise RuntimeError(f"database {db} exists and was not created by this library; not dropping it")
         spark.sql(f"DROP DATABASE {db} CASCADE")
     location = fresh_dir(spark, f"db-{db}")
@@ -64,19 +66,28 @@ def publish_namespace(spark: SparkSession, database: str, tables: dict[str, Data
     return out
 
 
-def publish_views(views: dict[str, DataFrame]) -> DataFrame:
-    """Create or replace a temporary view per entry; returns (view_name, rows) read through the views."""
+def over_files(sql: str, folder: str) -> str:
+    """``sql`` with every table it names read from ``folder/<table>.parquet`` at the time it runs."""
+    named = [t for t in ALL_SPECS if re.search(rf"\b{t}\b", sql)]
+    paths = {t: f"{folder.rstrip('/')}/{t}.parquet".replace("`", "``") for t in named}
+    return "WITH " + ",\n".join(f"{t} AS (SELECT * FROM parquet.`{path}`)" for t, path in paths.items()) + f"\n{sql}"
+
+
+def publish_views(spark: SparkSession, views: dict[str, str], database: str | None = None) -> DataFrame:
+    """Create or replace a view per name and SQL text; returns (view_name, rows) read through the views.
+
+    Views last as long as the session, or, given a ``database``, as long as
+    that database, which is created if absent; other contents of it stay.
+    Lasting views are counted from another session.
+    """
     if not views:
         raise ValueError("no views to publish")
-    spark = next(iter(views.values())).sparkSession
-    for name, df in views.items():
-        df.createOrReplaceTempView(_check_name(name))
-    counts = [
-        spark.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        .select(F.lit(name).alias("view_name"), "rows")
-        for name in views
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionAll(c)
-    return out
+    kind, prefix, reader = "TEMPORARY VIEW", "", spark
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(database)}")
+        kind, prefix, reader = "VIEW", f"{database}.", spark.newSession()
+    counts = []
+    for name, sql in views.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{_check_name(name)} AS {sql}")
+        counts.append((name, reader.table(f"{prefix}{name}").count()))
+    return spark.createDataFrame(counts, "view_name string, rows bigint")

@@ -39,12 +39,13 @@ _READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0001",  # an unquoted empty field is NULL anyway; quoted ones are empty text
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "true",

@@ -45,8 +45,10 @@ class BatchLedger:
         try:
             reader = spark.read.schema(schema) if schema is not None else spark.read
             return reader.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing written yet
 
     def commits(self, spark: SparkSession) -> DataFrame:
         """The first committed attempt of every committed batch."""
@@ -58,6 +60,14 @@ class BatchLedger:
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         return not self.commits(spark).where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
+    def fixed(self, first: DataFrame) -> DataFrame:
+        """The rows of ``first`` as given when the ledger was first used; later values are ignored."""
+        spark = first.sparkSession
+        path = f"{self.root}/_fixed"
+        if self._read(spark, path, first.schema) is None:
+            first.write.parquet(path)
+        return self._read(spark, path, first.schema)
+
     def write(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Append every output of one run of a batch, then commit the run."""
         if not outputs:

@@ -3,6 +3,9 @@
 import datetime as dt
 import decimal
 import math
+import os
+
+import duckdb
 
 
 def norm(v):
@@ -24,3 +27,11 @@ def rows(items):
 
 def ordered(items):
     return [tuple(norm(x) for x in r) for r in items]
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    return con

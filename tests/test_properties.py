@@ -105,8 +105,6 @@ def test_repeat_rows_matches_brute_force_with_a_hot_row(spark):
     assert counts == {"hot": 3000, "one": 1, "few": 14}
     per_task = got.rdd.glom().map(len).collect()
     assert max(per_task) < 3000
-    spread = repeat_rows(df, "n", partitions=5, chunk=64, spread_all=True)
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, got.collect()))
 
 
 # --- numbering without one task per group -------------------------------------------

@@ -1,5 +1,6 @@
 """Streams stopped and restarted part-way, with replays and a crashed batch, against batch results."""
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -223,3 +224,19 @@ def test_onboard_stream_with_one_character_holding_most_rows(spark, data_root, s
     rows = _onboard(spark, club, source, scratch).collect()
     assert sorted(r["char_id"] for r in rows) == [88, 89]
     assert len({r["session_id"] for r in rows}) == 2
+
+
+def test_onboarding_numbers_on_after_the_club_tables_have_grown(spark, data_root, scratch):
+    club = load_club(spark, os.path.join(data_root, "sf0.001"))
+    arrivals = load_club(spark, os.path.join(data_root, "sf0.001")).new_characters
+    source = f"{scratch}/source"
+    args = (source, f"{scratch}/out", f"{scratch}/checkpoint")
+    arrivals.where("char_id % 2 = 0").coalesce(1).write.mode("append").parquet(source)
+    onboard_stream(spark, club, *args).awaitTermination()
+    first = read_onboarded(spark, args[1])
+    grown = club.sessions.unionByName(first.select(*club.sessions.columns)).checkpoint()
+    arrivals.where("char_id % 2 = 1").coalesce(1).write.mode("append").parquet(source)
+    onboard_stream(spark, dataclasses.replace(club, sessions=grown), *args).awaitTermination()
+    ids = sorted(r.session_id for r in read_onboarded(spark, args[1]).collect())
+    start = club.sessions.agg({"session_id": "max"}).first()[0]
+    assert ids == list(range(start + 1, start + 1 + arrivals.select("char_id").distinct().count()))
