@@ -36,6 +36,7 @@ MASK_DELTA = 0xA282EAD8
 HEADER_BYTES, CHECKSUM_BYTES = 12, 4
 INDEX_COLUMNS = "shard int, path string, offset bigint, length bigint, tokens_before bigint, n_tokens bigint, id_bytes int"
 _KNOWN_PIECES = 400_000
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 _WIDE_GAP = re.compile(r"\s \s")
 _CUT = re.compile(r"(?<=\S) | (?=\S)")
 _ENCODE_TOGETHER = 500
@@ -82,15 +83,15 @@ class TextEncoder:
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         parts = json.loads(self.tokenizer.to_str())
         before = parts.get("pre_tokenizer") or {}
-        line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.by_piece = (
             before.get("type") == "ByteLevel"
             and before.get("use_regex", True)
             and not before.get("add_prefix_space")
             and not parts.get("normalizer")
-            and len(line_break) == 1
         )
-        self.line_break = line_break[0] if line_break else None
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_piece = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens_piece[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
     def pack(self, ids: list[int] | np.ndarray) -> bytes:
@@ -100,17 +101,25 @@ class TextEncoder:
         return [self.pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Ids of pieces, each standing for itself after a space."""
+        """Ids of pieces, each standing for itself after a space.
+
+        Pieces without white space are encoded together: only the first token of each starts with a space.
+        """
         plain, other = [], []
         for piece in pieces:
             (plain if piece.split() == [piece] else other).append(piece)
-        self.known.update(zip(other, self._whole([" " + p for p in other])))
         groups = [plain[i : i + _ENCODE_TOGETHER] for i in range(0, len(plain), _ENCODE_TOGETHER)]
-        joined = self.tokenizer.encode_batch_fast(["\n " + "\n ".join(g) + "\n" for g in groups], add_special_tokens=False)
+        joined = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, joined):
-            ids = np.asarray(encoding.ids, f"<u{self.id_bytes}")
-            breaks = np.flatnonzero(ids == self.line_break).tolist()
-            self.known.update((p, ids[a + 1 : b].tobytes()) for p, a, b in zip(group, breaks, breaks[1:]))
+            ids = np.asarray(encoding.ids)
+            starts = np.flatnonzero(self.opens_piece[ids])
+            if len(starts) != len(group):
+                other += group
+                continue
+            packed = self.pack(ids)
+            edges = [*(starts * self.id_bytes).tolist(), len(packed)]
+            self.known.update((p, packed[a:b]) for p, a, b in zip(group, edges, edges[1:]))
+        self.known.update(zip(other, self._whole([" " + p for p in other])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of every text."""
