@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from relata.functions.masking import mask_columns as _mask_columns, register_mask_function
 from relata.operators import changes, cleaning, integrity
 from relata.plans import club as club_plans
-from relata.plans import masked, onboarding, shop as shop_plans, synthetic
+from relata.plans import masked, onboarding, selling, sharing, shop as shop_plans, synthetic
 from relata.session import fresh_dir
 from relata.sources import catalog, csv
 from relata.sources.tables import CLUB_SPECS, NEW_CHARACTERS, SHOP_SPECS, ALL_SPECS, load_club, load_shop, read_table
@@ -27,6 +27,8 @@ from relata.streaming import jobs as streams
 # this name exercise namesakes.
 DEFAULT_PLAYER_NAME = "Kalo Kakaov"
 ONLINE_COURSES = 1
+# For trying out the shareable copy; whoever knows the secret can recover the keys.
+SAMPLE_SECRET = "not a secret"
 
 
 def _out(spark: SparkSession, out: str | None, label: str) -> str:
@@ -175,6 +177,20 @@ def masked_character_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return masked.masked_character_sheets(load_club(spark, folder))
 
 
+def shareable_club_copy(
+    spark: SparkSession, folder: str, secret: str = SAMPLE_SECRET, out: str | None = None
+) -> DataFrame:
+    """Write a copy of the club for outsiders to ``out``, as a folder of tables; return the owner's key list.
+
+    The key list is not part of the copy. Pass a secret of your own and keep it.
+    """
+    club = load_club(spark, folder)
+    root = _out(spark, out, "shareable-club")
+    for name, table in sharing.shareable_tables(club, secret).items():
+        table.write.parquet(f"{root}/{name}.parquet")
+    return sharing.key_list(club, secret)
+
+
 def masked_campaign_names(spark: SparkSession, folder: str) -> DataFrame:
     return masked.masked_campaign_names(load_club(spark, folder))
 
@@ -241,6 +257,18 @@ def shared_emails(spark: SparkSession, folder: str) -> DataFrame:
     return shop_plans.shared_emails(load_shop(spark, folder))
 
 
+def bought_together(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    return selling.bought_together(load_shop(spark, folder), k)
+
+
+def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return selling.customer_scores(load_shop(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return selling.revenue_forecast(load_shop(spark, folder))
+
+
 # --- integrity ------------------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
