@@ -82,6 +82,23 @@ def read_decided(spark: SparkSession, spec: TableSpec, root: str, status: str) -
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{spec.name}").where(F.col("status") == status)
 
 
+def _judged_entities(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each distinct row with its ``_copies`` and the ``_reason`` it drops regardless of other tables, or NULL."""
+    keys = list(spec.primary_key)
+    distinct = df.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Few keys conflict, so Spark can usually broadcast them.
+    conflicts = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants")).where(F.col("_variants") > 1)
+    conflict = F.when(F.col("_variants").isNotNull(), F.lit("key_conflict"))
+    return distinct.join(conflicts, keys, "left").withColumn(
+        "_reason", F.coalesce(conflict, _first_reason(spec))
+    ).drop("_variants")
+
+
+def _outcome(reason: Column, copies: Column) -> Column:
+    """What happens to a number of copies of one row."""
+    return F.struct(reason.cast("string").alias("reason"), copies.cast("bigint").alias("_n"))
+
+
 def consistent_subset(
     spark: SparkSession, specs: dict[str, TableSpec], tables: dict[str, DataFrame], out: str
 ) -> DataFrame:
@@ -90,8 +107,8 @@ def consistent_subset(
     Entity tables: exact copies count once, a key held by differing rows
     drops all of them, rows breaking a NULL, length or check rule drop (every
     copy, under that rule; only copies of kept rows drop as ``repeat``).
-    Bridge tables: rows with a NULL drop, repeats stay. Then rows whose
-    non-NULL reference names no kept parent drop. Each table's rows are
+    Bridge tables: rows with a NULL drop, repeats stay. Rows whose non-NULL
+    reference names no kept parent drop as well. Each table's rows are
     decided in one pass and written once to ``out/<table>``, partitioned by
     ``status`` (``kept`` or ``dropped``) with the ``reason`` a row dropped
     (see ``read_decided``). Returns (table_name, rows_kept, rows_dropped).
@@ -104,30 +121,19 @@ def consistent_subset(
         df = tables[name].select(*spec.columns)
         cols = spec.columns
         if spec.entity and spec.primary_key:
-            distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-            pk = list(spec.primary_key)
-            has_key = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk])
-            variants = distinct.where(has_key).groupBy(*pk).agg(F.count(F.lit(1)).alias("_variants"))
-            rows = distinct.join(variants, pk, "left").withColumn(
-                "_reason",
-                F.when(F.col("_variants") > 1, F.lit("key_conflict")).otherwise(_first_reason(spec)),
-            ).drop("_variants")
-            extra = rows.where((F.col("_copies") > 1) & F.col("_reason").isNull()).select(
-                *cols, (F.col("_copies") - 1).alias("_n"), F.lit("repeat").alias("reason")
-            )
-            bad = rows.where(F.col("_reason").isNotNull()).select(
-                *cols, F.col("_copies").alias("_n"), F.col("_reason").alias("reason")
-            )
-            dropped_first = repeat_rows(extra.unionByName(bad), "_n")
-            candidates = rows.where(F.col("_reason").isNull()).select(*cols)
+            judged = _orphan_reason(_judged_entities(df, spec), spec, kept)
+            reason = F.coalesce("_reason", "_orphan")
+            kept_once = F.array(_outcome(F.lit(None), F.lit(1)), _outcome(F.lit("repeat"), F.col("_copies") - 1))
+            outcomes = F.when(reason.isNull(), kept_once).otherwise(F.array(_outcome(reason, F.col("_copies"))))
+            decided = repeat_rows(judged.select(*cols, F.inline(outcomes)), "_n")
         else:
             flagged = df.withColumn("reason", _first_reason(spec))
-            dropped_first = flagged.where(F.col("reason").isNotNull())
-            candidates = flagged.where(F.col("reason").isNull()).select(*cols)
-        checked = _orphan_reason(candidates, spec, kept)
-        decided = dropped_first.select(*cols, "reason").unionByName(
-            checked.select(*cols, F.col("_orphan").alias("reason"))
-        ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("dropped")))
+            checked = _orphan_reason(flagged.where(F.col("reason").isNull()), spec, kept)
+            decided = flagged.where(F.col("reason").isNotNull()).unionByName(
+                checked.select(*cols, F.col("_orphan").alias("reason"))
+            )
+        status = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("dropped"))
+        decided = decided.withColumn("status", status)
         decided.write.partitionBy("status").mode("errorifexists").parquet(f"{root}/{name}")
         kept[name] = read_decided(spark, spec, root, "kept").select(*cols)
         given = tables[name].agg(F.count(F.lit(1)).alias("given"))
