@@ -3,6 +3,7 @@
 import dataclasses
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -104,6 +105,41 @@ def test_onboard_stream_ignores_a_batch_that_crashed_before_commit(spark, data_r
     assert sorted(r["char_id"] for r in rows) == [10, 11, 12, 13, 14, 15]
 
 
+def _without_last_commit(checkpoint, copy):
+    """A copy of a stream's checkpoint as a crash just before the end of its last batch leaves it."""
+    last = max(int(name) for name in os.listdir(f"{checkpoint}/commits") if name.isdigit())
+    lost = {str(last), f".{last}.crc"}
+    return shutil.copytree(
+        checkpoint, copy, ignore=lambda folder, names: lost & set(names) if folder.endswith("/commits") else set()
+    )
+
+
+def test_streams_run_an_already_written_batch_again_without_repeats(spark, data_root, scratch):
+    club = load_club(spark, os.path.join(data_root, "sf0.001"))
+    files = _arrivals(spark)
+    records = spark.read.parquet(os.path.join(data_root, "sf0.001", "player_in_session.parquet")).limit(50)
+    for stream, read, first, later in [
+        (onboard_stream, read_onboarded, files[:2], files[2]),
+        (player_visits_stream, read_player_visits, [records], records),
+    ]:
+        root = f"{scratch}/{stream.__name__}"
+        for i, df in enumerate(first):
+            _drop(df, f"{root}/source", i)
+        stream(spark, club, f"{root}/source", f"{root}/out", f"{root}/chk", max_files_per_trigger=1).awaitTermination()
+        before = sorted(map(tuple, read(spark, f"{root}/out").collect()))
+        crashed = _without_last_commit(f"{root}/chk", f"{root}/crashed")
+        stream(spark, club, f"{root}/source", f"{root}/out", crashed, max_files_per_trigger=1).awaitTermination()
+        assert sorted(map(tuple, read(spark, f"{root}/out").collect())) == before
+        _drop(later, f"{root}/source", len(first))
+        stream(spark, club, f"{root}/source", f"{root}/out", crashed, max_files_per_trigger=1).awaitTermination()
+        after = sorted(map(tuple, read(spark, f"{root}/out").collect()))
+        if stream is onboard_stream:
+            assert [r[0] for r in after] == [10, 11, 12, 13, 14, 15]
+            assert len({r[1] for r in after}) == 6
+        else:
+            assert after == [(player, 2 * visits) for player, visits in before]
+
+
 def test_batch_ledger_keeps_one_committed_attempt(spark, scratch):
     ledger = BatchLedger(f"{scratch}/ledger")
     df = spark.createDataFrame([(1, 2)], "a long, b long")
