@@ -1,6 +1,8 @@
 """Finding secrets in documents: a wide search, then a random forest that removes false findings.
 
-Every long word with a digit is a candidate. The forest sees its length, which
+Every long word is a candidate, and so is a shorter one after a credential's
+name. Names are cut off the values assigned to them, so ``api_key=...`` and
+``{"token": "..."}`` give the value alone. The forest sees its length, which
 kinds of characters follow one another in it, how much of it consists of
 dictionary words, what the document's path says and which words stand beside
 it. It learns from findings that people or rules have labelled.
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_LENGTH = 12
+MIN_NAMED_LENGTH = 4
 MAX_FINDINGS = 20_000
 NEIGHBOUR_FEATURES = 64
 # Words that secrets rarely contain and harmless identifiers often do.
@@ -27,32 +30,66 @@ DICTIONARY = (
 ).split()
 _QUOTES = r"^[\"'`(\[{<]+|[\"'`)\]}>.,;:!?|]+$"
 _KINDS = "aA0-"  # lower case, upper case, digit, anything else
+# How names of credentials end: DB_PASSWORD, client-secret, apiKey, token2.
+_CREDENTIAL = (
+    r"(?:(?i:token|secret|password|passwd|passphrase|passcode|pwd|credentials?|bearer|authorization|apikey)"
+    r"|(?<![A-Za-z])(?i:key|pass)|(?<=[a-z])(?:Key|Pass))[0-9_]*"
+)
+_SIGN = r"(?::=|=>|=|:(?!//))"
+# Quotes, escaped ones too, but not the apostrophe inside a word; a bracket closed behind one belongs to the name.
+_QUOTE_MARKS = r"(?=[\\\"'`])(?:(?<![A-Za-z0-9])\\*[\"'`]|\\*[\"'`](?![A-Za-z0-9]))\]?"
+# A name with its sign and no space before the value. What follows a sign is a value, so only a credential's name is cut off there.
+_ASSIGNED_NAME = (
+    rf"(?:&|(?<![^\s{{(\[<,;?|]))(?=[\w.$-]++[:=])((?:[\w.$-]*{_CREDENTIAL}|(?<![:=]\s{{0,3}})[A-Za-z_$][\w.$-]*){_SIGN})(?=[^\s=:>,;)\]}}])"
+)
+
+
+def follows_credential_name(before: Column, assigned: bool = False) -> Column:
+    """Whether the words ``before`` a value end in a credential's name, and with ``assigned`` in one with ``=`` or ``:``."""
+    end = rf"[\])]*\s*{_SIGN}$" if assigned else r"(?:[^A-Za-z0-9]*|\s+(?:is|was):?)$"
+    return F.array_join(before, " ").rlike(_CREDENTIAL + end)
 
 
 def candidates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path_column: str = "source"
 ) -> DataFrame:
-    """Long words with a digit: ``doc_id``, ``place`` (word from 0), ``value``, ``before``, ``after``, ``path``.
-
-    ``before`` and ``after`` hold up to two neighbouring words. ``value`` has
-    no enclosing quotes or punctuation. Every occurrence is a row; NULL and
-    blank texts have none. Other columns are ignored.
+    """Words that may be secrets: ``doc_id``, ``place`` (word from 0), ``value``, ``before``, ``after``, ``path``.
+
+    Words end at white space, at quotes and behind the sign that assigns a
+    value to a name. Those of ``MIN_LENGTH`` characters count, unless they
+    repeat a single one, and after a credential's name those of
+    ``MIN_NAMED_LENGTH``. ``before`` and ``after`` hold up to two neighbouring
+    words. ``value`` has no enclosing quotes or punctuation. Every occurrence
+    is a row; NULL and blank texts have none. Other columns are ignored.
     """
-    words = F.array_remove(F.split(F.coalesce(text_column, F.lit("")), r"\s+"), "")
+    text = F.regexp_replace(F.coalesce(text_column, F.lit("")), _QUOTE_MARKS, " ")
+    words = F.array_remove(F.split(F.regexp_replace(text, _ASSIGNED_NAME, " $1 "), r"\s+"), "")
     place = F.col("place")
+    before = F.slice("words", F.greatest(place - 1, F.lit(1)), F.least(place, F.lit(2)))
+
+    def long_enough(word: str) -> Column:
+        named = F.col("names_any") & (F.length(word) >= MIN_NAMED_LENGTH) & follows_credential_name(before)
+        return ((F.length(word) >= MIN_LENGTH) & ~F.col(word).rlike(r"^(.)\1*+$")) | named
+
     return (
-        docs.select(F.col(id_column).alias("doc_id"), F.col(path_column).alias("path"), words.alias("words"))
-        .select("doc_id", "path", "words", F.posexplode("words").alias("place", "word"))
-        .where((F.length("word") >= MIN_LENGTH) & F.col("word").rlike("[0-9]"))
+        docs.select(
+            F.col(id_column).alias("doc_id"),
+            F.col(path_column).alias("path"),
+            words.alias("words"),
+            F.coalesce(F.col(text_column).rlike(_CREDENTIAL), F.lit(False)).alias("names_any"),
+        )
+        .select("doc_id", "path", "words", "names_any", F.posexplode("words").alias("place", "word"))
+        .where(long_enough("word"))
+        .withColumn("value", F.regexp_replace("word", _QUOTES, ""))
+        .where(long_enough("value"))
         .select(
             "doc_id",
             "place",
-            F.regexp_replace("word", _QUOTES, "").alias("value"),
-            F.slice("words", F.greatest(place - 1, F.lit(1)), F.least(place, F.lit(2))).alias("before"),
+            "value",
+            before.alias("before"),
             F.slice("words", place + 2, 2).alias("after"),
             F.coalesce("path", F.lit("")).alias("path"),
         )
-        .where(F.length("value") >= MIN_LENGTH)
     )
 
 
@@ -84,24 +121,23 @@ def _features(found: DataFrame) -> tuple[DataFrame, list[str]]:
 def train_filter(findings: DataFrame, max_findings: int = MAX_FINDINGS, seed: int = 0) -> PipelineModel | None:
     """A forest fitted to labelled ``findings``: the columns of ``candidates`` and ``is_secret``.
 
-    At most ``max_findings`` of them are used, chosen by a hash of the value.
+    At most ``max_findings`` of them are used, half of each kind, chosen by a
+    hash of the value. Secrets are rare, so both kinds weigh the same in total.
     Findings without a label teach nothing. None if there are not both secret
     and harmless ones, as nothing can then be told apart.
     """
-    chosen = (
-        findings.where(F.col("is_secret").isNotNull())
-        .orderBy(F.xxhash64("value", F.lit(seed)), "doc_id", "place")
-        .limit(max_findings)
-        .withColumn("label", F.col("is_secret").cast("double"))
-        .checkpoint()
-    )
-    if chosen.select("label").distinct().count() < 2:
+    order = (F.xxhash64("value", F.lit(seed)), "doc_id", "place")
+    secret, harmless = (findings.where(kind).orderBy(*order).limit(max_findings // 2) for kind in ("is_secret", "not is_secret"))
+    chosen = secret.unionByName(harmless).withColumn("label", F.col("is_secret").cast("double")).checkpoint()
+    counts = {row["label"]: row["count"] for row in chosen.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return None
+    chosen = chosen.withColumn("weight", F.when(F.col("is_secret"), counts[0.0] / counts[1.0]).otherwise(1.0))
     table, names = _features(chosen)
     steps = [
         HashingTF(inputCol="neighbours", outputCol="neighbour_counts", numFeatures=NEIGHBOUR_FEATURES),
         VectorAssembler(inputCols=[*names, "neighbour_counts"], outputCol="features"),
-        RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed, featureSubsetStrategy="onethird"),
+        RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed, featureSubsetStrategy="onethird", weightCol="weight"),
     ]
     return Pipeline(stages=steps).fit(table)
 
