@@ -21,18 +21,29 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(found["lang"] != language.UNDETERMINED)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``row`` (the whole document), ``text`` and ``key``, which only rows with the same id and text share.
+
+    Ids may be missing or repeated. Keys sort by id, those without one last.
+    """
+    key = F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"], F.md5(docs["text"].cast("binary")).alias("text_md5"))
+    return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["text"], key.alias("key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate group, once."""
-    groups = near_duplicates.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of every near-duplicate group: that with the smallest id, or any if none has an id."""
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicates(keyed, jobs.SHINGLE_WORDS, jobs.MAX_BITS, id_column="key")
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark passage."""
+    """Drops the documents that contain a benchmark passage, each judged by its own text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.contamination(docs, benchmark)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    found = decontamination.contamination(keyed, benchmark, id_column="key")
+    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
