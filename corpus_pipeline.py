@@ -15,8 +15,14 @@ from relata.session import fresh_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no recognisable language: those without text or without a letter."""
+    """Drops documents in no recognisable language: those without text or without a letter.
+
+    Without any labelled document there are no languages to compare with, and
+    every text with a letter stays.
+    """
     profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(docs["text"].rlike(r"[\p{L}\p{M}]"))
     found = language.predicted_language(docs["text"], profiles)
     return docs.where(found["lang"] != language.UNDETERMINED)
 

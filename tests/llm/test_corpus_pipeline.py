@@ -4,6 +4,11 @@ SCHEMA = "doc_id bigint, text string, lang string, source string"
 PASSAGE = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
 
 
+def test_unlabelled_documents_with_a_letter_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "s"), (2, "12 !", None, "s"), (3, None, None, "s")], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
+
+
 def test_one_document_of_each_group_stays_whatever_its_id(spark):
     texts = ["the first text is about ships", "a second one tells of mountains", "cooking rice takes some water", "numbers and their many uses"]
     rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[3]), (None, texts[3])]
