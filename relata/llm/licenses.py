@@ -5,8 +5,10 @@ where licence templates have the same words. A match votes for the diagonal on
 which it lies, the word of the document at which the template would start.
 An exact template needs all votes on one diagonal. A longer notice may have
 words added or missing, which shifts the rest of it to a neighbouring diagonal;
-neighbours are merged, and a span is accepted when enough of the template is
-found in a stretch of text not much longer than the template.
+neighbours are merged. One changed word breaks up to ``GRAM_WORDS`` runs, so a
+span needs only the votes that the allowed changes leave. Its words are then
+aligned with the template's, and it is accepted when enough of them are found
+in order in a stretch of text not much longer than the template.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relata.llm.words import lower_ascii, word_array
@@ -25,11 +28,12 @@ GRAM_WORDS = 3
 
 @dataclass(frozen=True)
 class Template:
-    """A licence text; ``exact`` ones must occur word for word."""
+    """A licence text; ``exact`` ones must occur word for word, and a word of ``unlike`` makes others a different licence."""
 
     label: str
     text: str
     exact: bool = False
+    unlike: tuple[str, ...] = ()
 
 
 PHRASES = (
@@ -39,13 +43,13 @@ PHRASES = (
 )
 
 NOTICES = (
-    Template("gpl-3", "licensed under the GNU General Public License, version 3"),
+    Template("gpl-3", "licensed under the GNU General Public License, version 3", unlike=("lesser", "library", "affero")),
     Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     Template("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    Template("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike license"),
+    Template("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike license", unlike=("noncommercial", "commercial")),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 
@@ -57,6 +61,49 @@ def _template_words(template: Template) -> list[str]:
     return words
 
 
+def _aligned(template: list[str], text: list[str]) -> tuple[int, int, int]:
+    """How many words of ``template`` occur in ``text`` in order, and the places of the first and last of them.
+
+    Of several alignments with as many words, the one that ends first and then starts last.
+    """
+    above = [(0, 0)] * (len(template) + 1)
+    best = (0, 0, -1)
+    for place, word in enumerate(text):
+        row = [(0, 0)]
+        for i, wanted in enumerate(template):
+            found = max(row[i], above[i + 1])
+            if word == wanted:
+                n, start = above[i]
+                found = max(found, (n + 1, start if n else place))
+            row.append(found)
+        above = row
+        if row[-1][0] > best[0]:
+            best = (*row[-1], place)
+    return best
+
+
+def _verified(template: Column, text: Column, templates: Sequence[Template]) -> Column:
+    """A struct ``n_found, first, last`` for the stretch of text around a span; ``n_found`` is 0 for another licence.
+
+    Versions count as their number, so ``v3`` is ``3``, and must be there.
+    """
+    wanted = [_template_words(t) for t in templates]
+    unlike = [set(t.unlike) for t in templates]
+
+    @F.pandas_udf("n_found int, first int, last int")
+    def verify(numbers: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for number, text in zip(numbers, texts):
+            words = [re.sub(r"^v(?=[0-9]+$)", "", w) for w in text.split(" ")]
+            n, first, last = _aligned(wanted[number], words)
+            span = set(words[first : last + 1])
+            versions = {w for w in wanted[number] if w.isdigit() and int(w)}
+            rows.append((n if versions <= span and not unlike[number] & span else 0, first, last))
+        return pd.DataFrame(rows, columns=["n_found", "first", "last"])
+
+    return verify(template, text)
+
+
 def license_spans(
     docs: DataFrame,
     templates: Sequence[Template] = PHRASES + NOTICES,
@@ -67,8 +114,8 @@ def license_spans(
     """Every licence text found: ``doc_id``, ``text_key``, ``label``, ``exact``, ``first``, ``last``, ``share``.
 
     ``first`` is the word at which the template starts, counted from 0, and
-    ``last`` the last matching word. ``share`` is how much of the template is
-    there, 1 for exact ones and at least ``min_share`` for others.
+    ``last`` the last matching word. ``share`` is how many of the template's
+    words are there, 1 for exact ones and at least ``min_share`` for others.
     ``text_key`` tells apart the texts of rows that repeat an id. Documents
     without a licence text, NULL texts among them, have no row.
     """
@@ -76,15 +123,19 @@ def license_spans(
     for number, template in enumerate(templates):
         words = _template_words(template)
         n_grams = len(words) - GRAM_WORDS + 1
-        sizes.append((number, template.label, template.exact, n_grams, 0 if template.exact else len(words) // 4 + 1))
-        grams += [(" ".join(words[i : i + GRAM_WORDS]), number, i) for i in range(n_grams)]
+        max_shift = 0 if template.exact else len(words) // 4 + 1
+        changes = 0 if template.exact else max(1, int(round((1 - min_share) * len(words), 6)))
+        sizes.append((number, template.label, template.exact, len(words), max(1, n_grams - GRAM_WORDS * changes), changes, max_shift))
+        grams += [(" ".join(words[i : i + GRAM_WORDS]), number, i, len(words), max_shift) for i in range(n_grams)]
     spark = docs.sparkSession
-    places = spark.createDataFrame(grams, "gram string, template int, at int").withColumn(
+    places = spark.createDataFrame(grams, "gram string, template int, at int, length int, reach int").withColumn(
         "code", F.xxhash64(*[F.element_at(F.split("gram", " "), i + 1) for i in range(GRAM_WORDS)])
     )
-    about = spark.createDataFrame(sizes, "template int, label string, exact boolean, n_grams int, max_shift int")
+    about = spark.createDataFrame(sizes, "template int, label string, exact boolean, n_words int, min_votes int, changes int, max_shift int")
 
     rolled = F.xxhash64(*[F.lower(F.get("words", F.col("place") + i)) for i in range(GRAM_WORDS)])
+    diagonal = F.col("place") - F.col("at")
+    around = F.greatest(diagonal - F.col("reach"), F.lit(0))
     diagonals = (
         docs.select(
             F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"), word_array(F.col(text_column)).alias("words")
@@ -94,8 +145,9 @@ def license_spans(
         .withColumn("code", rolled)
         .join(F.broadcast(places), "code")  # as many rows as the templates given have words
         .where(lower_ascii(F.concat_ws(" ", F.slice("words", F.col("place") + 1, GRAM_WORDS))) == F.col("gram"))
-        .groupBy("doc_id", "text_key", "template", (F.col("place") - F.col("at")).alias("diagonal"))
-        .agg(F.collect_set("at").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
+        .withColumn("near", lower_ascii(F.concat_ws(" ", F.slice("words", around + 1, F.col("length") + 4 * F.col("reach")))))
+        .groupBy("doc_id", "text_key", "template", diagonal.alias("diagonal"))
+        .agg(F.collect_set("at").alias("votes"), F.first(around).alias("around"), F.first("near").alias("near"))
         .join(F.broadcast(about), "template")
     )
     along = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
@@ -103,17 +155,22 @@ def license_spans(
     merged = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("alignment", F.sum("apart").over(along))
-        .groupBy("doc_id", "text_key", "template", "label", "exact", "n_grams", "max_shift", "alignment")
+        .groupBy("doc_id", "text_key", "template", "label", "exact", "n_words", "min_votes", "changes", "max_shift", "alignment")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("votes")))).alias("n_votes"),
-            F.min("first").alias("first"),
-            (F.max("last") + GRAM_WORDS - 1).alias("last"),
+            F.min(F.struct("diagonal", "around", "near")).alias("start"),
         )
+        .where(F.col("n_votes") >= F.col("min_votes"))
+        .select("*", _verified(F.col("template"), F.col("start.near"), templates).alias("found"))
+    )
+    compact = F.col("found.last") - F.col("found.first") < F.col("n_words") + F.col("max_shift")
+    enough = F.col("exact") | ((F.col("found.n_found") >= F.col("n_words") - F.col("changes")) & compact)
+    first = F.when(F.col("exact"), F.col("start.diagonal")).otherwise(F.col("start.around") + F.col("found.first"))
+    last = F.when(F.col("exact"), first + F.col("n_words") - 1).otherwise(F.col("start.around") + F.col("found.last"))
+    share = F.when(F.col("exact"), 1.0).otherwise(F.col("found.n_found") / F.col("n_words"))
+    return merged.where(enough).select(
+        "doc_id", "text_key", "label", "exact", first.alias("first"), last.alias("last"), share.alias("share")
     )
-    share = F.col("n_votes") / F.col("n_grams")
-    compact = F.col("last") - F.col("first") < F.col("n_grams") + GRAM_WORDS - 1 + F.col("max_shift")
-    enough = F.when(F.col("exact"), F.col("n_votes") == F.col("n_grams")).otherwise((share >= min_share) & compact)
-    return merged.where(enough).select("doc_id", "text_key", "label", "exact", "first", "last", share.alias("share"))
 
 
 def license_labels(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -39,6 +39,19 @@ def test_notices_with_changes_are_found_and_others_are_not(spark):
     assert [(r.doc_id, r.label, r.first, r.last) for r in found] == [(1, "bsd", 7, 7 + len(changed) - 1)]
 
 
+def test_short_notices_in_other_wordings(spark):
+    texts = {
+        "licensed under the GNU General Public License v3.0": "gpl-3",
+        "It is licensed under the GNU General Public License (GPL), version 3 or later": "gpl-3",
+        "licensed under the Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+        "licensed under the GNU General Public License, version 2": "",
+        "licensed under the GNU Lesser General Public License, version 3": "",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike license": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: r.labels for r in license_labels(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_odd_tables_and_short_templates(spark, odd_docs):
     assert license_labels(odd_docs).count() == odd_docs.count()
     assert license_labels(odd_docs.limit(0)).count() == 0
