@@ -8,11 +8,12 @@ output without repeating it.
 from __future__ import annotations
 
 import os
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm import decontamination, host_quality, language, language_model, licenses, mixing, near_duplicates as simhash, token_records
+from relata.llm import alignment, decontamination, filter_audit, host_quality, language, language_model, licenses, mixing, near_duplicates as simhash, packing, token_records
 from relata.session import fresh_dir
 
 SHINGLE_WORDS = 3
@@ -29,8 +30,12 @@ def _held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(True))
 
 
+def _tokenizer(file: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
+
+
 def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return _tokenizer("byte_bpe_50k.json")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +101,45 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a language model learned from six sevenths of them."""
     return language_model.score_documents(_table(spark, folder, "documents"), _held_out(7, 2))
+
+
+def audit_conditions() -> dict[str, Column]:
+    """When a text fails: A too short, B repetitive, C many capitals, D holds markup signs."""
+    text = F.col("text")
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(text) - F.length(F.translate(text, ascii_uppercase, ""))
+    return {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * capitals > 3 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """What five document filters remove in every order, by language; the fifth (E) removes repeats of a text."""
+    out = fresh_dir(spark, "filter-audit")
+    conditions = audit_conditions()
+    filter_audit.count_failures(
+        spark,
+        f"{folder}/documents.parquet",
+        _table(spark, folder, "labels"),
+        conditions,
+        f"{out}/counters",
+        f"{out}/checkpoint",
+        batch_bytes,
+    ).awaitTermination()
+    return filter_audit.order_effects(filter_audit.read_counters(spark, f"{out}/counters"), "".join(conditions) + "E")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens beside alike ones: where each piece lies, and its checksum."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and a SentencePiece model line up in every document."""
+    documents = _table(spark, folder, "documents")
+    aligned, _ = alignment.align_tokens(documents, default_tokenizer(), _tokenizer("piece_bpe_32k.model"), digest_groups=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

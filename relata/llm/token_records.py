@@ -16,29 +16,23 @@ any order, by any number of readers.
 
 from __future__ import annotations
 
-import json
-import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relata.llm.encoding import text_encoder
+
 MASK_DELTA = 0xA282EAD8
 HEADER_BYTES, CHECKSUM_BYTES = 12, 4
 INDEX_COLUMNS = "shard int, path string, offset bigint, length bigint, tokens_before bigint, n_tokens bigint, id_bytes int"
-_KNOWN_PIECES = 400_000
-_SPACE = "\u0120"  # how byte-level vocabularies write a space
-_WIDE_GAP = re.compile(r"\s \s")
-_CUT = re.compile(r"(?<=\S) | (?=\S)")
 _ENCODE_TOGETHER = 500
 
 
@@ -66,77 +60,11 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
-class TextEncoder:
-    """Encodes texts to packed token ids, remembering the ids of pieces it has seen.
-
-    Byte-level tokenizers never join a space that has a visible character on
-    either side to what stands before it, so such a text can be cut there and
-    each piece encoded once. Other tokenizers encode every text as a whole.
-    Special tokens written in a text are ordinary text.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        parts = json.loads(self.tokenizer.to_str())
-        before = parts.get("pre_tokenizer") or {}
-        self.by_piece = (
-            before.get("type") == "ByteLevel"
-            and before.get("use_regex", True)
-            and not before.get("add_prefix_space")
-            and not parts.get("normalizer")
-        )
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens_piece = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.opens_piece[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
-        self.known: dict[str, bytes] = {}
-
-    def pack(self, ids: list[int] | np.ndarray) -> bytes:
-        return np.asarray(ids, f"<u{self.id_bytes}").tobytes()
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [self.pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Ids of pieces, each standing for itself after a space.
-
-        Pieces without white space are encoded together: only the first token of each starts with a space.
-        """
-        plain, other = [], []
-        for piece in pieces:
-            (plain if piece.split() == [piece] else other).append(piece)
-        groups = [plain[i : i + _ENCODE_TOGETHER] for i in range(0, len(plain), _ENCODE_TOGETHER)]
-        joined = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, joined):
-            ids = np.asarray(encoding.ids)
-            starts = np.flatnonzero(self.opens_piece[ids])
-            if len(starts) != len(group):
-                other += group
-                continue
-            packed = self.pack(ids)
-            edges = [*(starts * self.id_bytes).tolist(), len(packed)]
-            self.known.update((p, packed[a:b]) for p, a, b in zip(group, edges, edges[1:]))
-        self.known.update(zip(other, self._whole([" " + p for p in other])))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of every text."""
-        if not self.by_piece:
-            return self._whole(texts)
-        cut = [_CUT.split(t) if _WIDE_GAP.search(t) else t.split(" ") for t in texts]
-        firsts = self._whole([pieces[0] for pieces in cut])
-        if len(self.known) > _KNOWN_PIECES:
-            self.known.clear()
-        new = set(chain.from_iterable(pieces[1:] for pieces in cut)).difference(self.known)
-        self._learn(list(new))
-        return [first + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, cut)]
-
-
-@cache
-def _encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
+def _storage(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder, which without a scheme lies where Spark would look for it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    hadoop = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.FileSystem.from_uri(hadoop.makeQualified(path).toUri().toString())
 
 
 def write_token_records(
@@ -146,8 +74,12 @@ def write_token_records(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    sort_by_id: bool = True,
 ) -> DataFrame:
-    """Encodes every text, writes records in ascending id order below ``out`` and returns the index.
+    """Encodes every text, writes records below ``out`` and returns the index.
+
+    Records are in ascending id order, or, without ``sort_by_id``, in the order
+    of the rows as Spark reads them, such as the random one of a mixture.
 
     ``out`` is a new folder that all executors reach, as a path or URI; shards
     go to ``out/records``, the index to ``out/index``. ``end_id`` follows each
@@ -155,15 +87,16 @@ def write_token_records(
     and the index names only those of the attempt that counted.
 
     One record per row. NULL texts are empty: their record holds the end id
-    alone. Rows without an id come first; rows that share one are ordered by
-    their text. Other columns are left out.
+    alone. When sorted, rows without an id come first and rows that share one
+    are ordered by their text. The strings of special tokens in a text become
+    those tokens, as the tokenizer has it. Other columns are left out.
     """
-    target, folder = fs.FileSystem.from_uri(out if "://" in out or out.startswith("file:") else f"file://{out}")
+    target, folder = _storage(docs.sparkSession, out)
     records = f"{folder}/records"
     target.create_dir(records, recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         end = encoder.pack([end_id])
         shard = TaskContext.get().partitionId()
         path = f"{records}/{shard:06d}-{uuid.uuid4().hex}.bin"
@@ -194,11 +127,10 @@ def write_token_records(
         if stream:
             stream.close()
 
-    ordered = (
-        docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-        .repartitionByRange("doc_id", F.xxhash64("text"))
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
-    )
+    ordered = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    if sort_by_id:
+        order = ("doc_id", F.xxhash64("text"))
+        ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = ordered.schema["doc_id"].dataType.simpleString()
     ordered.mapInPandas(write, f"doc_id {id_type}, {INDEX_COLUMNS}").write.parquet(f"{out}/index")
     return docs.sparkSession.read.parquet(f"{out}/index")
@@ -215,7 +147,7 @@ def read_token_records(index: DataFrame, out: str) -> DataFrame:
     shards = index.sparkSession.read.parquet(f"{out}/index").groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     earlier = F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     starts = shards.select("shard", F.coalesce(earlier, F.lit(0)).alias("shard_start"))
-    source, _ = fs.FileSystem.from_uri(out if "://" in out or out.startswith("file:") else f"file://{out}")
+    source, _ = _storage(index.sparkSession, out)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,39 +1,17 @@
 import os
-import random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from relata.llm.token_records import TextEncoder, frame, masked_crc32, read_token_records, unframe, write_token_records
+from relata.llm.token_records import frame, masked_crc32, read_token_records, unframe, write_token_records
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(PATH)
-    t.encode_special_tokens = True
-    return t
-
-
-def test_pieces_encode_like_whole_texts(tokenizer):
-    rng = random.Random(6)
-    parts = [" ", "  ", "\n", "\t", "\r\n", " ", "\x1c", " ", "it's", "Wort", "été", "12", "!?", "<|endoftext|>", "日本", "'", "a"]
-    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 14))) for _ in range(6000)]
-    encoder = TextEncoder(PATH)
-    assert encoder.by_piece
-    for at in range(0, len(texts), 500):
-        some = texts[at : at + 500]
-        want = [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]
-        assert [np.frombuffer(b, "<u2").tolist() for b in encoder.encode(some)] == want
-
-
-def test_other_tokenizers_encode_whole_texts():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoder = TextEncoder(path)
-    want = Tokenizer.from_file(path).encode("Two words", add_special_tokens=False).ids
-    assert not encoder.by_piece and np.frombuffer(encoder.encode(["Two words"])[0], "<u2").tolist() == want
+    return Tokenizer.from_file(PATH)
 
 
 def test_records_round_trip(spark, odd_docs, scratch, tokenizer):
@@ -57,6 +35,13 @@ def test_some_records_in_any_order(spark, odd_docs, scratch):
     assert 0 < len(some) < len(whole) and all(whole[r.start] == r.token_ids for r in some)
 
 
+def test_records_keep_the_order_of_rows(odd_docs, scratch):
+    rows = odd_docs.repartition(3).checkpoint()
+    index = write_token_records(rows, PATH, f"{scratch}/out", sort_by_id=False)
+    written = [r.doc_id for r in read_token_records(index, f"{scratch}/out").orderBy("start").collect()]
+    assert written == [r.doc_id for r in rows.collect()] != sorted(written)
+
+
 def test_empty_table(odd_docs, scratch):
     index = write_token_records(odd_docs.limit(0), PATH, f"{scratch}/out")
     assert read_token_records(index, f"{scratch}/out").count() == 0
