@@ -58,9 +58,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the documents as token records and returns what the files hold."""
+    """Writes the documents as token records, in the order they have, and returns what the files hold."""
     out = fresh_dir(spark, "token-records")
-    index = token_records.write_token_records(docs, jobs.default_tokenizer(), out, jobs.END_ID)
+    index = token_records.write_token_records(docs, jobs.default_tokenizer(), out, jobs.END_ID, sort_by_id=False)
     return jobs.token_summary(token_records.read_token_records(index, out))
 
 
