@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import permutations
 from math import factorial
@@ -30,54 +30,54 @@ from relata.streaming.ledger import BatchLedger
 
 COUNTERS = "part string, mask int, good boolean, toxic boolean, n bigint"
 NO_ID = (1 << 63) - 1
-_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
+TEXTS_PER_STATE = 256
+MOST_BATCHES = 16
 
 def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows of one text that count alike as one, so that a text with very many copies is few rows to its state."""
     for batch in batches:
         first = batch.groupby("text_key")["doc_id"].transform("min")
         batch = batch.assign(first_id=first, n_first=(batch["doc_id"] == first).astype("int64"), n=1)
-        keys = ["text_key", "part", "mask", "good", "toxic", "first_id"]
+        keys = ["bucket", "text_key", "part", "mask", "good", "toxic", "first_id"]
         yield batch.groupby(keys, as_index=False, sort=False)[["n", "n_first"]].sum()
 
 
+_ARRIVALS = ["text_key", "part", "mask", "good", "toxic", "first_id", "n", "n_first"]
+
+
 def _keep_first(repeat_bit: int):
-    """The state function: turns the arrivals of one text into changes of the counters."""
+    """The state function: turns arriving documents into changes of the counters.
+
+    The state of a few hundred texts is one value, as calling Python for each
+    text would take longer than judging it. It holds per text the smallest id
+    and how the rows with that id count.
+    """
 
     def update(_: Any, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        smallest, held = (state.get[0], json.loads(state.get[1])) if state.exists else (NO_ID + 1, [])
+        held = json.loads(state.get[0]) if state.exists else {}
         changes: Counter = Counter()
-        arrived = smallest
-        fresh = []
         for frame in frames:
-            for part, mask, good, toxic, first_id, n, n_first in zip(*(frame[c].tolist() for c in _ARRIVALS)):
+            for text, part, mask, good, toxic, first_id, n, n_first in zip(*(frame[c].tolist() for c in _ARRIVALS)):
                 changes[part, mask | repeat_bit, good, toxic] += n
-                if first_id < arrived:
-                    arrived, fresh = first_id, []
-                if first_id == arrived:
-                    fresh.append((part, mask, good, toxic, n_first))
-        for part, mask, good, toxic, n in fresh:
-            changes[part, mask | repeat_bit, good, toxic] -= n
-            changes[part, mask, good, toxic] += n
-        if arrived < smallest:
-            for part, mask, good, toxic, n in held:
-                changes[part, mask, good, toxic] -= n
-                changes[part, mask | repeat_bit, good, toxic] += n
-            held = []
-        if fresh:
-            state.update((min(arrived, NO_ID), json.dumps(held + fresh)))
-        rows = [(*key, n) for key, n in changes.items() if n]
-        yield pd.DataFrame(rows, columns=["part", "mask", "good", "toxic", "n"])
+                smallest, rows = held.get(text, (None, []))
+                if smallest is None or first_id < smallest:
+                    for *key, count in rows:
+                        _move(changes, key, repeat_bit, -count)
+                    held[text] = smallest, rows = first_id, []
+                if first_id == smallest:
+                    rows.append((part, mask, good, toxic, n_first))
+                    _move(changes, rows[-1][:4], repeat_bit, n_first)
+        state.update((json.dumps(held),))
+        yield pd.DataFrame([(*key, n) for key, n in changes.items() if n], columns=["part", "mask", "good", "toxic", "n"])
 
     return update
 
 
-_ARRIVALS = ["part", "mask", "good", "toxic", "first_id", "n", "n_first"]
+def _move(changes: Counter, key: Sequence, repeat_bit: int, n: int) -> None:
+    """Counts ``n`` documents as first of their text instead of as repeats."""
+    part, mask, good, toxic = key
+    changes[part, mask | repeat_bit, good, toxic] -= n
+    changes[part, mask, good, toxic] += n
 
 
 def count_failures(
@@ -87,14 +87,19 @@ def count_failures(
     filters: Mapping[str, Column],
     out: str,
     checkpoint: str,
-    batch_bytes: int | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Reads all files of ``path`` that have not been counted and updates the counters below ``out``.
 
     ``filters`` maps the name of each filter, in the order of mask bits, to the
     condition under which ``text`` (never NULL) fails. The repeats filter comes
-    after them, as the highest bit. Each batch takes about ``batch_bytes`` of
-    files, by default 64 MB for every core.
+    after them, as the highest bit. A batch takes ``files_per_batch``; by default
+    two for every core, or more so that there are at most ``MOST_BATCHES``.
+
+    The state grows with the number of distinct texts, by about 100 bytes each.
+    Where that exceeds the executors' memory, let the session keep state in
+    RocksDB. Repeated rows of one id count as often as they occur; none repeats
+    another. Rows without an id repeat any document of the same text that has one.
     """
     bits = [F.when(fails, 1 << i).otherwise(0) for i, fails in enumerate(filters.values())]
     flags = labels.groupBy("doc_id").agg(
@@ -104,25 +109,27 @@ def count_failures(
     stored = fresh_dir(spark, "flags")
     flags.where(F.col("good") | F.col("toxic")).write.parquet(stored)
 
-    size = batch_bytes or (64 << 20) * spark.sparkContext.defaultParallelism
+    ledger = BatchLedger(out)
+    table = spark.read.parquet(path)
+    buckets = ledger.fixed(table.agg((F.count("*") / TEXTS_PER_STATE + 1).cast("bigint").alias("buckets"))).first()[0]
+    n_files = files_per_batch or max(2 * spark.sparkContext.defaultParallelism, -(-len(table.inputFiles()) // MOST_BATCHES))
     # As a pattern, the path may name a file as well as a folder.
     files = f"{path[:-1]}[{path[-1]}]"
-    arriving = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", size).parquet(files)
+    arriving = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", n_files).parquet(files)
     judged = (
         arriving.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"))
         .select("doc_id", "part", F.md5("text").alias("text_key"), reduce(Column.bitwiseOR, bits, F.lit(0)).alias("mask"))
         .join(spark.read.parquet(stored), "doc_id", "left")
         .select(
             F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
-            *["part", "text_key", "mask"],
+            *["part", "text_key", "mask", F.pmod(F.xxhash64("text_key"), F.lit(buckets)).alias("bucket")],
             *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")],
         )
-        .mapInPandas(_combine, "text_key string, part string, mask int, good boolean, toxic boolean, first_id bigint, n bigint, n_first bigint")
+        .mapInPandas(_combine, "bucket bigint, text_key string, part string, mask int, good boolean, toxic boolean, first_id bigint, n bigint, n_first bigint")
     )
-    changes = judged.groupBy("text_key").applyInPandasWithState(
-        _keep_first(1 << len(filters)), COUNTERS, "first_id bigint, held string", "update", GroupStateTimeout.NoTimeout
+    changes = judged.groupBy("bucket").applyInPandasWithState(
+        _keep_first(1 << len(filters)), COUNTERS, "held string", "update", GroupStateTimeout.NoTimeout
     )
-    ledger = BatchLedger(out)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch.sparkSession, batch_id):
@@ -131,15 +138,8 @@ def count_failures(
         else:
             ledger.write(batch_id, {"counters": batch.groupBy("part", "mask", "good", "toxic").agg(F.sum("n").alias("n"))})
 
-    before = {name: spark.conf.get(name, None) for name in _STATE}
-    try:  # a stream keeps the settings that it starts with
-        for name, value in _STATE.items():
-            spark.conf.set(name, value)
-        writer = changes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-        return writer.trigger(availableNow=True).start()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    writer = changes.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
 
 
 def read_counters(spark: SparkSession, out: str) -> DataFrame:

@@ -116,7 +116,7 @@ def audit_conditions() -> dict[str, Column]:
     }
 
 
-def filter_interactions(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+def filter_interactions(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """What five document filters remove in every order, by language; the fifth (E) removes repeats of a text."""
     out = fresh_dir(spark, "filter-audit")
     conditions = audit_conditions()
@@ -127,7 +127,7 @@ def filter_interactions(spark: SparkSession, folder: str, batch_bytes: int | Non
         conditions,
         f"{out}/counters",
         f"{out}/checkpoint",
-        batch_bytes,
+        files_per_batch,
     ).awaitTermination()
     return filter_audit.order_effects(filter_audit.read_counters(spark, f"{out}/counters"), "".join(conditions) + "E")
 

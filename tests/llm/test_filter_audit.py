@@ -66,10 +66,10 @@ def corpus(scratch):
     return scratch, docs, {i: (q, t) for i, q, t in labels}
 
 
-@pytest.mark.parametrize("batch_bytes", [1, None])
-def test_audit_matches_running_the_filters(spark, corpus, batch_bytes):
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_audit_matches_running_the_filters(spark, corpus, files_per_batch):
     folder, docs, labels = corpus
-    got = jobs.filter_interactions(spark, folder, batch_bytes).collect()
+    got = jobs.filter_interactions(spark, folder, files_per_batch).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == plain_audit(docs, labels)
 
 
