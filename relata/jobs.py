@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from relata.functions.masking import mask_columns as _mask_columns, register_mask_function
 from relata.operators import changes, cleaning, integrity
 from relata.plans import club as club_plans
-from relata.plans import masked, onboarding, selling, sharing, shop as shop_plans, synthetic
+from relata.plans import masked, onboarding, selling, sharing, shop as shop_plans, site, synthetic
 from relata.session import fresh_dir
 from relata.sources import catalog, csv
 from relata.sources.tables import CLUB_SPECS, NEW_CHARACTERS, SHOP_SPECS, ALL_SPECS, load_club, load_shop, read_table
-from relata.streaming import jobs as streams
+from relata.streaming import jobs as streams, visits
 
 # A full name held by several players in the club's sample data; lookups by
 # this name exercise namesakes.
@@ -466,6 +466,25 @@ def new_character_quarantine(spark: SparkSession, folder: str, out: str | None =
     return streams.read_decisions(spark, output)
 
 
+# --- site visitors ---------------------------------------------------------------
+
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/events.parquet")
+
+
+def purchase_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return site.purchase_sources(_events(spark, folder))
+
+
+def site_visits(spark: SparkSession, folder: str, pause_seconds: int = visits.PAUSE_SECONDS, out: str | None = None) -> DataFrame:
+    """Run the stream of visits over the site's events until caught up; return its result."""
+    output, checkpoint = _stream_dirs(spark, out, "site-visits")
+    visits.site_visits_stream(
+        spark, folder, output, checkpoint, pause_seconds, pattern="events.parquet"
+    ).awaitTermination()
+    return visits.read_site_visits(spark, output, pause_seconds)
+
+
 # --- exchange and publishing ---------------------------------------------------
 
 def club_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
