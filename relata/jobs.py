@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.masking import mask_columns as _mask_columns, register_mask_function
-from relata.operators import changes, cleaning, integrity
+from relata.operators import changes, cleaning, integrity, versions
 from relata.plans import club as club_plans
-from relata.plans import masked, onboarding, selling, sharing, shop as shop_plans, site, synthetic
+from relata.plans import activity, masked, onboarding, selling, sharing, shop as shop_plans, site, synthetic
 from relata.session import fresh_dir
 from relata.sources import catalog, csv
 from relata.sources.tables import CLUB_SPECS, NEW_CHARACTERS, SHOP_SPECS, ALL_SPECS, load_club, load_shop, read_table
@@ -103,6 +103,10 @@ def character_usage(spark: SparkSession, folder: str) -> DataFrame:
     return club_plans.character_usage(load_club(spark, folder))
 
 
+def club_activity(spark: SparkSession, folder: str, days: int = activity.ACTIVE_DAYS) -> DataFrame:
+    return activity.club_activity(load_club(spark, folder), days)
+
+
 def player_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return club_plans.player_campaigns(load_club(spark, folder))
 
@@ -265,6 +269,13 @@ def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
     return selling.customer_scores(load_shop(spark, folder))
 
 
+def order_value_percentiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write a summary of order values per day, and read each month's median and 95th percentile from them."""
+    path = f"{_out(spark, out, 'order-values')}/daily"
+    selling.daily_order_values(load_shop(spark, folder)).write.parquet(path)
+    return selling.order_value_percentiles(spark.read.parquet(path), F.trunc("date", "month"))
+
+
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return selling.revenue_forecast(load_shop(spark, folder))
 
@@ -393,6 +404,16 @@ def continue_sequence(spark: SparkSession, folder: str) -> DataFrame:
     return changes.continue_sequence(club.campaigns, club.sessions, "campaign_id", "session_num", "next_session_num")
 
 
+def record_changes(old: DataFrame, new: DataFrame, out: str | None = None) -> DataFrame:
+    """Write what changed from ``old`` to ``new``, and ``old`` with those changes applied; return the changes."""
+    spark = old.sparkSession
+    root = _out(spark, out, "changes")
+    versions.table_changes(old, new).write.parquet(f"{root}/changes")
+    written = spark.read.parquet(f"{root}/changes")
+    versions.apply_changes(old, written).write.parquet(f"{root}/current")
+    return written
+
+
 # --- onboarding -----------------------------------------------------------------
 
 def onboard_characters(
@@ -466,6 +487,11 @@ def new_character_quarantine(spark: SparkSession, folder: str, out: str | None =
     return streams.read_decisions(spark, output)
 
 
+def owner_suggestions(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    club = load_club(spark, folder)
+    return onboarding.owner_suggestions(club.new_characters, club.players, max_edits)
+
+
 # --- site visitors ---------------------------------------------------------------
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from relata.sources.tables import Shop
 
 FORECAST_DAYS = 28
 TOP_SCORE = 5
+SKETCH_SIZE = 800  # errs by less than 0.005 in the share of orders
 
 
 def bought_together(shop: Shop, k: int = 5) -> DataFrame:
@@ -178,3 +179,39 @@ SELECT d.date, d.actual, (
   WHERE dayofweek(e.date) = dayofweek(d.date) AND (d.date > d.last OR e.date < d.last - 27)) AS forecast
 FROM series d WHERE d.date >= d.last - 27
 """
+
+
+def daily_order_values(shop: Shop, accuracy: int = SKETCH_SIZE) -> DataFrame:
+    """One row per order date: its number of ``orders`` and a sketch of their values, ``values``.
+
+    An order's value is the total price of its lines for existing products, 0
+    if it has none. Orders without a date are left out. Sketches of several days
+    can be merged, and stay as small as those of one.
+    """
+    prices = shop.products.select(F.col("id").alias("product_id"), "price")
+    totals = (
+        shop.order_lines.groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("units"))
+        .join(prices, "product_id")
+        .groupBy(F.col("order_id").alias("id"))
+        .agg(F.sum(F.col("units") * F.col("price")).alias("value"))
+    )
+    orders = shop.orders.where(F.col("order_date").isNotNull()).select("id", "order_date").join(totals, "id", "left")
+    value = F.coalesce("value", F.lit(0)).cast("bigint")
+    return orders.groupBy(F.col("order_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.kll_sketch_agg_bigint(value, accuracy).alias("values")
+    )
+
+
+def order_value_percentiles(summaries: DataFrame, period: Column, name: str = "month") -> DataFrame:
+    """Number of orders, ``median`` and ``p95`` of their values per ``period``, an expression over ``date``.
+
+    The share of orders below an estimate is within 0.01 of the share asked for.
+    """
+    merged = summaries.groupBy(period.alias(name)).agg(
+        F.sum("orders").alias("orders"), F.kll_merge_agg_bigint("values").alias("values")
+    )
+    shares = {"median": 0.5, "p95": 0.95}
+    return merged.select(
+        name, "orders", *[F.kll_sketch_get_quantile_bigint("values", F.lit(q)).cast("double").alias(c) for c, q in shares.items()]
+    )
