@@ -107,6 +107,10 @@ def club_activity(spark: SparkSession, folder: str, days: int = activity.ACTIVE_
     return activity.club_activity(load_club(spark, folder), days)
 
 
+def competing_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.competing_campaigns(load_club(spark, folder))
+
+
 def player_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return club_plans.player_campaigns(load_club(spark, folder))
 
