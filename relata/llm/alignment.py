@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate, chain
@@ -73,7 +74,7 @@ def align(a_ids: list[int], a_sizes: list[int], b_ids: list[int], b_sizes: list[
         else:
             j += 1
             b_end += b_sizes[j]
-    return Aligned(";".join(groups), np.array(pairs, "<u8").tobytes(), len(a_ids), len(b_ids), len(groups))
+    return Aligned(";".join(groups), array("Q", pairs).tobytes(), len(a_ids), len(b_ids), len(groups))
 
 
 class TokenAligner:
