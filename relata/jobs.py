@@ -21,7 +21,7 @@ from relata.plans import activity, masked, onboarding, selling, sharing, shop as
 from relata.session import fresh_dir
 from relata.sources import catalog, csv
 from relata.sources.tables import CLUB_SPECS, NEW_CHARACTERS, SHOP_SPECS, ALL_SPECS, load_club, load_shop, read_table
-from relata.streaming import jobs as streams, visits
+from relata.streaming import jobs as streams, visits, waiting
 
 # A full name held by several players in the club's sample data; lookups by
 # this name exercise namesakes.
@@ -496,6 +496,14 @@ def owner_suggestions(spark: SparkSession, folder: str, max_edits: int = 2) -> D
     return onboarding.owner_suggestions(club.new_characters, club.players, max_edits)
 
 
+def forgotten_newcomers(spark: SparkSession, folder: str, days: int = waiting.WAITING_DAYS, out: str | None = None) -> DataFrame:
+    """Run the stream of new characters that no session welcomed in time until caught up; return its result."""
+    sessions = spark.read.parquet(f"{folder}/onboarded_sessions.parquet").dropDuplicates(["session_id"])
+    output, checkpoint = _stream_dirs(spark, out, "forgotten-newcomers")
+    waiting.forgotten_newcomers_stream(spark, sessions, folder, output, checkpoint, days).awaitTermination()
+    return waiting.read_forgotten_newcomers(spark, output)
+
+
 # --- site visitors ---------------------------------------------------------------
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
