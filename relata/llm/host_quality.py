@@ -84,10 +84,12 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     spread = with_mean.agg(
         F.first("mean").alias("common"),
         (F.sum(F.col("n_docs") * (rate - F.col("mean")) ** 2) / F.sum("n_docs")).alias("seen"),
-        (F.count(F.lit(1)) * F.first(F.col("mean") * (1 - F.col("mean"))) / F.sum("n_docs")).alias("by_chance"),
+        (F.count(F.lit(1)) / F.sum("n_docs")).alias("hosts_per_doc"),
     )
-    between = F.col("seen") - F.col("by_chance")
-    strength = F.when(between > 0, F.greatest(F.col("common") * (1 - F.col("common")) / between - 1, F.lit(0.0)))
+    # The rates of hosts with few documents differ by chance, which also hides part of their true spread.
+    by_chance = F.col("common") * (1 - F.col("common"))
+    between = (F.col("seen") - by_chance * F.col("hosts_per_doc")) / F.nullif(1 - F.col("hosts_per_doc"), F.lit(0.0))
+    strength = F.when(between > 0, F.greatest(by_chance / between - 1, F.lit(0.0)))
     shrunk = (F.col("n_failed") + F.col("common") * strength) / (F.col("n_docs") + strength)
     return hosts.join(F.broadcast(spread)).select("host", "n_docs", F.coalesce(shrunk, "common").alias("failure_rate"))
 

@@ -41,7 +41,7 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Codes, ascending, and counts of all one- to three-letter n-grams of a text.
 
     Words are runs of letters; an n-gram may start or end with the gap beside
-    its word but never spans one. Texts without a letter have no n-gram.
+    its word but never spans one. Texts without letters or marks have no n-gram.
     """
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
     letters = np.zeros(len(points) + 2, np.int64)
@@ -90,9 +90,9 @@ class LanguageProfiles:
 
         Equal distances go to the language that sorts first.
         """
-        codes, counts = gram_counts(text)
-        if not len(codes) or not self.languages:
+        if not self.languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
+        codes, counts = gram_counts(text)
         top = codes[np.argsort(-counts, kind="stable")[: self.size]]
         at = np.minimum(np.searchsorted(self.grams, top), len(self.grams) - 1)
         places = np.where((self.grams[at] == top)[:, None], self.ranks[at], -1)

@@ -73,7 +73,8 @@ def mix_sources(
     """``docs`` repeated towards the target weights and shuffled; the columns are those of ``docs``.
 
     See ``repetition_rates`` for the weights. Copies are whole rows. A row
-    repeated in the input draws the same number of copies each time; NULL and
+    repeated in the input draws the same number of copies each time, but rows
+    that share an id or have none are told apart by their text. NULL and
     empty texts take part with their source. An empty table stays empty.
     Column names beside those named are free: rows travel as one value.
     """
@@ -84,7 +85,7 @@ def mix_sources(
         F.col("source").alias("of_source"), draws.alias("draws"), _distribution(F.col("rate") / draws).alias("sums")
     ).checkpoint()
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    document = rows["row"][id_column]
+    document = F.xxhash64(rows["row"][id_column], rows["row"]["text"])
 
     def copies(draw: Column) -> Column:
         uniform = F.xxhash64(document, F.lit(seed), draw) / _HASH_RANGE + 0.5

@@ -35,6 +35,15 @@ def test_rates_shrink_towards_the_common_rate(spark):
     assert rates["h0"] < rates["new"] < 1
 
 
+def test_small_hosts_are_shrunk_by_the_true_prior(spark):
+    rng = random.Random(1)
+    rows = [(h, rng.random() < rate) for h in range(3000) for rate in [rng.betavariate(2, 2)] for _ in range(2)]
+    rates = host_failure_rates(spark.createDataFrame(rows, "host int, failed boolean"))
+    failed = {h: sum(f for _, f in rows[2 * h : 2 * h + 2]) for h in range(3000)}
+    for r in rates.collect():
+        assert abs(r.failure_rate - (2 + failed[r.host]) / 6) < 0.03
+
+
 def test_equal_hosts_get_the_common_rate(spark):
     rows = [(h, i < 5) for h in "ab" for i in range(10)]
     rates = host_failure_rates(spark.createDataFrame(rows, "host string, failed boolean")).collect()

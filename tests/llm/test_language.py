@@ -43,5 +43,6 @@ def test_texts_without_letters_are_undetermined(spark, odd_docs):
     found = odd_docs.select("text", predicted_language(F.col("text"), profiles).alias("p")).collect()
     for r in found:
         assert (r.p.lang == "und") == (not any(c.isalpha() for c in r.text or ""))
+    assert profiles.closest("\u0301\u0300") == ("und", 0.0)  # marks alone
     nothing = learn_profiles(odd_docs.limit(0))
     assert odd_docs.select(predicted_language(F.col("text"), nothing).alias("p")).where("p.lang != 'und'").isEmpty()

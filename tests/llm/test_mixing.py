@@ -47,6 +47,13 @@ def test_same_seed_same_mixture_in_mixed_order(docs):
     assert 0.4 < rising / len(first) < 0.6
 
 
+def test_documents_without_an_id_draw_on_their_own(docs):
+    nameless = docs.limit(2000).select(F.lit(None).cast("bigint").alias("doc_id"), F.concat("text", "doc_id").alias("text"), "source")
+    for seed in range(3):
+        copies = Counter(r.text for r in mix_sources(nameless, seed=seed).collect())
+        assert abs(sum(copies.values()) - 2000) < 400 and len(set(copies.values())) > 2
+
+
 def test_odd_and_empty_tables(odd_docs):
     mixed = mix_sources(odd_docs)
     assert mixed.columns == odd_docs.columns
