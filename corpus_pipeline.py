@@ -22,7 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
-        return docs.where(docs["text"].rlike(r"[\p{L}\p{M}]"))
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     found = language.predicted_language(docs["text"], profiles)
     return docs.where(found["lang"] != language.UNDETERMINED)
 
