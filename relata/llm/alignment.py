@@ -155,6 +155,7 @@ def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs, at = np.unique(np.concatenate([seen, fresh]), return_inverse=True)
         return pairs, np.bincount(at, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
 
+    _aligner.cache_clear()  # a reused worker needs the memory of its pieces now
     for batch in batches:
         for packed in batch["pairs"]:
             waiting.append(np.frombuffer(packed, "<u8"))
@@ -226,6 +227,7 @@ def align_tokens(
 
         @F.pandas_udf("n_best bigint, count_sum bigint")
         def look_up(packed: pd.Series) -> pd.DataFrame:
+            _aligner.cache_clear()  # a reused worker needs the memory of its pieces now
             known, n, is_best = table.value
             sums = []
             for data in packed:

@@ -22,7 +22,7 @@ from relata.session import fresh_dir
 HASH_SIZE = 1 << 10
 DIMENSIONS, BITS = 4, 11
 SPREAD_BITS = 63 - DIMENSIONS * BITS
-SLICE_TOKENS = 1 << 25
+SLICE_TOKENS = 1 << 23
 MAX_SLICES = 10_000  # their bounds pass through Spark's driver
 _TEXTS_TOGETHER = 500
 _CUTS_TOGETHER = 2_000
@@ -131,6 +131,7 @@ def pack_documents(
     starts = sliced.groupBy("slice").agg(F.sum("n").alias("size")).select("slice", F.coalesce(before, F.lit(0)).alias("slice_start"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        text_encoder.cache_clear()  # a reused worker needs the memory of its pieces now
         at = None
         for batch in batches:
             pieces = []
