@@ -90,8 +90,8 @@ class TokenAligner:
         alphabet = byte_alphabet()
         self.a_bytes = {i: bytes(alphabet[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
         self.b_bytes = [self._b_bytes(i) for i in range(self.b.vocab_size())]
-        # An aligned piece takes about three times the memory of one with packed ids.
-        self.pieces = RecentPieces(self._learn, GENERATION_BYTES // 3)
+        # An aligned piece takes more memory than one with packed ids.
+        self.pieces = RecentPieces(self._learn, GENERATION_BYTES // 2)
 
     def _b_bytes(self, token_id: int) -> bytes:
         piece = self.b.id_to_piece(token_id)
