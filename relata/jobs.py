@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.masking import mask_columns as _mask_columns, register_mask_function
-from relata.operators import changes, cleaning, integrity, versions
+from relata.operators import changes, cleaning, integrity, profile, versions
 from relata.plans import club as club_plans
-from relata.plans import activity, masked, onboarding, selling, sharing, shop as shop_plans, site, synthetic
+from relata.plans import activity, masked, onboarding, sales, selling, sharing, shop as shop_plans, site, synthetic
 from relata.session import fresh_dir
 from relata.sources import catalog, csv
 from relata.sources.tables import CLUB_SPECS, NEW_CHARACTERS, SHOP_SPECS, ALL_SPECS, load_club, load_shop, read_table
@@ -31,6 +31,9 @@ ONLINE_COURSES = 1
 SAMPLE_SECRET = "not a secret"
 
 
+_PROFILED = {**CLUB_SPECS, **SHOP_SPECS}
+
+
 def _out(spark: SparkSession, out: str | None, label: str) -> str:
     return out.rstrip("/") if out else fresh_dir(spark, label)
 
@@ -284,8 +287,29 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return selling.revenue_forecast(load_shop(spark, folder))
 
 
+def sales_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the clean sales table, and beside it the lines it leaves out with their reason."""
+    shop, root = load_shop(spark, folder), _out(spark, out, "sales")
+    sales.rejected_lines(shop).write.parquet(f"{root}/rejected_lines")
+    sales.sales_facts(shop).write.parquet(f"{root}/sales_facts")
+    return spark.read.parquet(f"{root}/sales_facts")
+
+
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.revenue_subtotals(sales.sales_facts(load_shop(spark, folder)))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.customer_cohorts(load_shop(spark, folder))
+
+
 # --- integrity ------------------------------------------------------------------
 
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What every column of the club and shop tables holds, before any rule is applied."""
+    return _union([profile.column_profile(read_table(spark, folder, name), name) for name in _PROFILED])
+
+
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.check_primary_key(load_club(spark, folder).players, ["player_id"])
 
@@ -688,6 +712,12 @@ FROM club_players WHERE length(rtrim(full_name, ' ')) > 50
 """
 
 
+def column_profile_sql() -> str:
+    return profile.column_profile_sql(
+        {name: {f.name: f.dataType.simpleString() == "string" for f in spec.schema} for name, spec in _PROFILED.items()}
+    )
+
+
 def update_where_sql(name: str = DEFAULT_PLAYER_NAME, value: bool = True) -> str:
     return f"""
 SELECT player_id, full_name,
