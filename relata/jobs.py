@@ -575,8 +575,9 @@ def load_club_csv(spark: SparkSession, paths: dict[str, str], out: str) -> DataF
     return _union([_count(spark.read.parquet(f"{out}/{n}"), "table_name", n, "rows_loaded") for n in CLUB_SPECS])
 
 
-def club_namespace_publish(spark: SparkSession, folder: str, database: str = "club") -> DataFrame:
-    return catalog.publish_namespace(spark, database, load_club(spark, folder).as_dict())
+def club_namespace_publish(spark: SparkSession, folder: str, database: str = "club", replace_any: bool = False) -> DataFrame:
+    """Reset a database to hold the club tables; ``replace_any`` also takes over one that this library did not make."""
+    return catalog.publish_namespace(spark, database, load_club(spark, folder).as_dict(), replace_any)
 
 
 def report_views() -> dict[str, str]:

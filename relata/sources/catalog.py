@@ -3,8 +3,9 @@
 ``publish_namespace`` resets one database holding a set of tables. It drops
 a database that it created itself, which carries the property
 ``relata.publisher``; any other database of that name is left alone and the
-job fails, unless the caller says that it may be replaced. A new database is given a fresh location
-below the shared folder.
+job fails, unless the caller says that it may be replaced. Only catalog entries
+go: the files of earlier tables stay where they are. A new database is given a
+fresh location below the shared folder.
 
 ``publish_views`` stores reports as views, for the session or in a database.
 They are SQL text over the table files, so each query reads the files that are
@@ -37,10 +38,24 @@ def _owned_by_us(spark: SparkSession, database: str) -> bool:
     return OWNER_PROPERTY in text
 
 
+def _drop_entries(spark: SparkSession, database: str) -> None:
+    """Drop a database with everything in it from the catalog, leaving all its files.
+
+    Dropping a managed table would delete its files, so a database that holds one is refused.
+    """
+    managed = [t.name for t in spark.catalog.listTables(database) if t.tableType == "MANAGED"]
+    if managed:
+        raise RuntimeError(f"dropping database {database} would delete the files of {', '.join(managed)}; drop these tables first")
+    # Spark deletes the folder of a dropped database, so it is first given an empty one.
+    spark.sql(f"ALTER DATABASE {database} SET LOCATION '{fresh_dir(spark, f'dropped-{database}')}'")
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
 def publish_namespace(spark: SparkSession, database: str, tables: dict[str, DataFrame], replace_any: bool = False) -> DataFrame:
     """Drop ``database`` if this library made it, create it afresh and save ``tables`` in it.
 
-    With ``replace_any`` a database made by anyone is dropped with its contents.
+    With ``replace_any`` a database made by anyone is replaced, unless that
+    would delete files: see ``_drop_entries``.
 
     Returns (table_name, rows) with every row count read back from the
     database. Running it twice leaves the same tables as running it once.
@@ -49,13 +64,13 @@ def publish_namespace(spark: SparkSession, database: str, tables: dict[str, Data
     if spark.catalog.databaseExists(db):
         if not replace_any and not _owned_by_us(spark, db):
             raise RuntimeError(f"database {db} exists and was not created by this library; not dropping it")
-        spark.sql(f"DROP DATABASE {db} CASCADE")
+        _drop_entries(spark, db)
     location = fresh_dir(spark, f"db-{db}")
     spark.sql(f"CREATE DATABASE {db} LOCATION '{location}' WITH DBPROPERTIES ('{OWNER_PROPERTY}' = 'true')")
     counts = []
     for name, df in tables.items():
         _check_name(name)
-        df.write.format("parquet").saveAsTable(f"{db}.{name}")
+        df.write.format("parquet").option("path", f"{location}/{name}").saveAsTable(f"{db}.{name}")
         counts.append(
             spark.table(f"{db}.{name}").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
             .select(F.lit(name).alias("table_name"), "rows")
