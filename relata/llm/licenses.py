@@ -28,12 +28,18 @@ GRAM_WORDS = 3
 
 @dataclass(frozen=True)
 class Template:
-    """A licence text; ``exact`` ones must occur word for word, and a word of ``unlike`` makes others a different licence."""
+    """A licence text; ``exact`` ones must occur word for word.
+
+    Others may differ in some words, but not in those that tell licences
+    apart: all of ``needs`` must be there and none of ``unlike``, also not
+    right after the text.
+    """
 
     label: str
     text: str
     exact: bool = False
     unlike: tuple[str, ...] = ()
+    needs: tuple[str, ...] = ()
 
 
 PHRASES = (
@@ -42,15 +48,27 @@ PHRASES = (
     Template("cc-by-nc", "CC BY-NC", exact=True),
 )
 
+_RESTRICTED = ("noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "derivs")
+_ALIKE = ("sharealike", "share", "alike")
+
 NOTICES = (
     Template("gpl-3", "licensed under the GNU General Public License, version 3", unlike=("lesser", "library", "affero")),
-    Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    Template("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", unlike=("lesser", "library", "affero")),
+    Template("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", needs=("lesser",)),
+    Template("agpl", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation", needs=("affero",)),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     Template("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    Template("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike license", unlike=("noncommercial", "commercial")),
+    Template("cc-by", "licensed under a Creative Commons Attribution license", unlike=_RESTRICTED + _ALIKE, needs=("attribution",)),
+    Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", unlike=_RESTRICTED + _ALIKE, needs=("attribution",)),
+    Template("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike license", unlike=_RESTRICTED, needs=("attribution", "sharealike")),
+    Template("cc-by-sa", "licensed under a Creative Commons Attribution Share Alike license", unlike=_RESTRICTED, needs=("attribution", "alike")),
+    Template("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template("epl-2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    Template("zlib", "In no event will the authors be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose"),
 )
 
 
@@ -88,7 +106,7 @@ def _verified(template: Column, text: Column, templates: Sequence[Template]) ->
     Versions count as their number, so ``v3`` is ``3``, and must be there.
     """
     wanted = [_template_words(t) for t in templates]
-    unlike = [set(t.unlike) for t in templates]
+    unlike, needs = [set(t.unlike) for t in templates], [set(t.needs) for t in templates]
 
     @F.pandas_udf("n_found int, first int, last int")
     def verify(numbers: pd.Series, texts: pd.Series) -> pd.DataFrame:
@@ -98,7 +116,8 @@ def _verified(template: Column, text: Column, templates: Sequence[Template]) ->
             n, first, last = _aligned(wanted[number], words)
             span = set(words[first : last + 1])
             versions = {w for w in wanted[number] if w.isdigit() and int(w)}
-            rows.append((n if versions <= span and not unlike[number] & span else 0, first, last))
+            same = versions | needs[number] <= span and unlike[number].isdisjoint(words[first : last + 1 + GRAM_WORDS])
+            rows.append((n if same else 0, first, last))
         return pd.DataFrame(rows, columns=["n_found", "first", "last"])
 
     return verify(template, text)

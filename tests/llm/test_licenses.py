@@ -52,6 +52,30 @@ def test_short_notices_in_other_wordings(spark):
     assert {r.doc_id: r.labels for r in license_labels(docs).collect()} == dict(enumerate(texts.values()))
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = {
+        gnu.format(""): "gpl",
+        gnu.format("Lesser "): "lgpl",
+        gnu.format("Affero "): "agpl",
+        gnu.format("Library "): "",
+        "licensed under a Creative Commons Attribution License.": "cc-by",
+        "is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "licensed under a Creative Commons Attribution Share Alike license": "cc-by-sa",
+        "licensed under a Creative Commons Attribution-NoDerivatives license": "",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "",
+        "licensed under a Creative Commons Attribution-NonCommercial": "",
+        "licensed under a Creative Commons license": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: r.labels for r in license_labels(docs).collect()} == dict(enumerate(texts.values()))
+
+
+def test_every_notice_is_found_as_itself(spark):
+    docs = spark.createDataFrame([(i, f"Some words first. {t.text}. Others follow.") for i, t in enumerate(NOTICES)], "doc_id int, text string")
+    assert {r.doc_id: r.labels for r in license_labels(docs).collect()} == {i: t.label for i, t in enumerate(NOTICES)}
+
+
 def test_odd_tables_and_short_templates(spark, odd_docs):
     assert license_labels(odd_docs).count() == odd_docs.count()
     assert license_labels(odd_docs.limit(0)).count() == 0
