@@ -18,7 +18,7 @@ import numpy as np
 
 Value = TypeVar("Value")
 PIECE_OVERHEAD = 220  # bytes that a remembered piece takes beside its text and value
-GENERATION_BYTES = 64 << 20
+GENERATION_BYTES = 96 << 20
 _ENCODE_TOGETHER = 300
 _TEXTS_TOGETHER = 200
 _GAPS = ("\u0120", "\u010a")  # how byte-level vocabularies write a space and a line end
