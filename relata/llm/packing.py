@@ -60,7 +60,7 @@ def document_vectors(token_ids: list[np.ndarray]) -> np.ndarray:
         row += np.bincount(ids.astype(np.uint32) * np.uint32(2654435761) >> np.uint32(22), minlength=HASH_SIZE)
     weights = np.log1p(counts)
     length = np.linalg.norm(weights, axis=1, keepdims=True)
-    # einsum stays in this thread. A matrix product would start threads that go on spinning between batches.
+    # einsum stays in this thread, while a matrix product may start others beside the task's own core.
     return np.einsum("ij,jk->ik", weights / np.maximum(length, 1e-9), direction / np.linalg.norm(direction, axis=0))
 
 
