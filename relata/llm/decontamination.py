@@ -5,8 +5,9 @@ a window only if it contains every one of its words, the rarest included, so
 the rarest word alone is the necessary prefix to join on; how rare a word is
 comes from counting it in all documents. Where a document has that word, its
 offset in the window fixes the only possible start. Starts outside the text
-are discarded by position and length, and what remains is verified word by
-word in the same pass, before anything is shuffled.
+are discarded by position and length. What remains is verified word by word
+against the words around the place, which travel with it: no more than two
+windows' worth, however long the text.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relata.llm.words import lower_ascii, small_side, word_array
+from relata.llm.words import drop_most_others, lower_ascii, word_array
 from relata.session import shared_dir
 
 
@@ -35,14 +36,8 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
 def _with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """Adds each window's rarest word over all documents (``rare``) and its offset in the window (``at``)."""
     places = windows.select("phrase", F.posexplode("window").alias("at", "word")).withColumn("rare", F.lower("word"))
-    wanted = small_side(places.select("rare").distinct().checkpoint())
-    counts = (
-        docs.select(F.explode(word_array(F.col("text"))).alias("word"))
-        .select(F.lower("word").alias("rare"))
-        .join(wanted, "rare")
-        .groupBy("rare")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    words = docs.select(F.explode(word_array(F.col("text"))).alias("word")).select(F.lower("word").alias("rare"))
+    counts = drop_most_others(words, places, "rare").groupBy("rare").agg(F.count(F.lit(1)).alias("n"))
     rarest = (
         places.join(counts, "rare", "left")
         .groupBy("phrase")
@@ -87,16 +82,26 @@ def contamination(
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    windows = small_side(_with_rarest_word(_windows(items, window_words).checkpoint(), docs).checkpoint())
+    windows = _with_rarest_word(_windows(items, window_words).checkpoint(), docs).checkpoint()
     text_key = F.xxhash64("text").alias("text_key")
-    start = F.col("place") - F.col("at")
-    inside = (start >= 0) & (start + F.col("length") <= F.size("words"))
-    found = F.concat_ws(" ", F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")))
+    place, start = F.col("place"), F.col("place") - F.col("at")
+    first_near = F.greatest(place - (window_words - 1), F.lit(0))
+    places = docs.select("doc_id", text_key, word_array(F.col("text")).alias("words")).select(
+        "doc_id", "text_key", "words", F.posexplode("words").alias("place", "word")
+    )
+    places = drop_most_others(places.withColumn("rare", F.lower("word")), windows, "rare").select(
+        "doc_id",
+        "text_key",
+        "place",
+        "rare",
+        F.size("words").alias("n_words"),
+        first_near.alias("first_near"),
+        F.slice("words", first_near + 1, 2 * window_words - 1).alias("near"),
+    )
+    inside = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    found = F.concat_ws(" ", F.slice("near", F.greatest(start - F.col("first_near"), F.lit(0)) + 1, F.col("length")))
     hits = (
-        docs.select("doc_id", text_key, word_array(F.col("text")).alias("words"))
-        .select("doc_id", "text_key", "words", F.posexplode("words").alias("place", "word"))
-        .withColumn("rare", F.lower("word"))
-        .join(windows, "rare")
+        places.join(windows, "rare")
         .where(inside & (lower_ascii(found) == F.col("phrase")))
         .groupBy("doc_id", "text_key")
         .agg(

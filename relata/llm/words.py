@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Everything in ASCII that is neither letter nor digit separates words.
 WORD_GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BROADCAST_ROWS = 200_000
+HASH_BUCKETS = 1 << 20
 
 
 def word_array(text: Column) -> Column:
@@ -22,10 +22,13 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def small_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``table`` marked for broadcasting if it has at most ``max_rows`` rows, else as it is.
+def drop_most_others(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` has no equal in ``wanted``; a join must drop the rest.
 
-    Beyond the bound Spark joins by shuffling, so results never depend on it.
-    The table should be cheap to count, such as one just read or checkpointed.
+    Both sides are compared by a hash of few enough values that sending them
+    to every task is safe whatever the size of ``wanted``.
     """
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+    bucket = F.pmod(F.xxhash64(column), F.lit(HASH_BUCKETS))
+    return rows.withColumn("_bucket", bucket).join(
+        F.broadcast(wanted.select(bucket.alias("_bucket")).distinct()), "_bucket", "left_semi"
+    ).drop("_bucket")

@@ -56,3 +56,15 @@ def test_empty_tables(spark, odd_docs):
     clean = contamination(odd_docs, items.limit(0)).collect()
     assert len(clean) == odd_docs.count() and not any(r.n_hit for r in clean)
     assert contamination(odd_docs, items).where("n_hit > 0").count() == 3
+
+
+def test_long_text_is_searched_without_broadcast_joins(spark):
+    rng = random.Random(8)
+    words = [f"w{rng.randint(0, 3000)}" for _ in range(100_000)]
+    items = [(i, " ".join(words[at : at + 12])) for i, at in enumerate(range(0, 99_000, 3000))] + [(99, "w1 w2 w3 w4 never")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = run(spark, [(1, " ".join(words)), (2, "w1 w2")], items)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(got) == [(1, 100_000, 33 * 12, sorted(str(i) for i in range(33))), (2, 2, 0, [])]
