@@ -13,8 +13,8 @@ from string import ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm import alignment, decontamination, filter_audit, host_quality, language, language_model, licenses, mixing, near_duplicates as simhash, packing, token_records
-from relata.session import fresh_dir
+from relata.llm import alignment, decontamination, filter_audit, host_quality, language, language_model, licenses, mixing, near_duplicates as simhash, packing, secrets, token_records
+from relata.session import fresh_dir, shared_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -73,6 +73,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every possible secret in the documents and whether the filter takes it for one; the value only as a digest.
+
+    Findings in the documents with an even checksum teach the filter, labelled by how the text introduces them.
+    """
+    shared_dir(spark)
+    docs = _table(spark, folder, "documents")
+    found = secrets.candidates(docs).checkpoint()
+    labelled = found.where(~_held_out(2, 1)).withColumn("is_secret", secrets.rule_label())
+    scanned = secrets.filter_findings(found, secrets.train_filter(labelled, secrets.learn_dictionary(docs)))
+    return scanned.select("doc_id", "place", F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
+
+
 def balanced_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """All documents repeated so that every source supplies the same amount of text, in random order."""
     return mixing.mix_sources(_table(spark, folder, "documents"))

@@ -4,13 +4,15 @@ Every long word is a candidate, and so is a shorter one after a credential's
 name. Names are cut off the values assigned to them, so ``api_key=...`` and
 ``{"token": "..."}`` give the value alone. The forest sees its length, which
 kinds of characters follow one another in it, how much of it consists of
-dictionary words, what the document's path says and which words stand beside
-it. It learns from findings that people or rules have labelled.
+words frequent in the documents, what the document's path says and which words
+stand beside it. It learns from findings that people have labelled or, without
+those, ``rule_label``.
 """
 
 from __future__ import annotations
 
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -23,11 +25,7 @@ MIN_LENGTH = 12
 MIN_NAMED_LENGTH = 4
 MAX_FINDINGS = 20_000
 NEIGHBOUR_FEATURES = 64
-# Words that secrets rarely contain and harmless identifiers often do.
-DICTIONARY = (
-    "about address example default value test user name mail http https www com org net file path image page "
-    "index data date time version number order phone card item line text word the and for with from this that"
-).split()
+DICTIONARY_WORDS = 2_000
 _QUOTES = r"^[\"'`(\[{<]+|[\"'`)\]}>.,;:!?|]+$"
 _KINDS = "aA0-"  # lower case, upper case, digit, anything else
 # How names of credentials end: DB_PASSWORD, client-secret, apiKey, token2.
@@ -42,6 +40,20 @@ _QUOTE_MARKS = r"(?=[\\\"'`])(?:(?<![A-Za-z0-9])\\*[\"'`]|\\*[\"'`](?![A-Za-z0-9
 _ASSIGNED_NAME = (
     rf"(?:&|(?<![^\s{{(\[<,;?|]))(?=[\w.$-]++[:=])((?:[\w.$-]*{_CREDENTIAL}|(?<![:=]\s{{0,3}})[A-Za-z_$][\w.$-]*){_SIGN})(?=[^\s=:>,;)\]}}])"
 )
+# What rule_label goes by: names near a value that make it suspicious, and harmless values and names.
+_CREDENTIAL_NEAR = "(?i)token|secret|pass|pwd|key|credential|auth|bearer"
+# The possessive *+ keeps Java from going one call deeper for every part of a long value.
+_HARMLESS_VALUE = (
+    r"^(?:[\p{L}&&[^\p{Ll}]]?[\p{Ll}\p{Lo}\p{M}]+(?:[-'’,.;:!?/][\p{Ll}\p{Lo}\p{M}]+)*+|[-+0-9.,:/]+|[\w.+-]+@[\w-]+(?:\.[\w-]+)+)\W*$"
+)
+_HARMLESS_NAME = r"(?i)(?:id|uuid|guid|hash|sha-?[0-9]*|md5|checksum|digest|commit|revision|version|url|href|path|file|date|number) *[=:]$"
+
+
+class SecretFilter(NamedTuple):
+    """A fitted forest and the dictionary its features use."""
+
+    forest: PipelineModel
+    dictionary: list[str]
 
 
 def follows_credential_name(before: Column, assigned: bool = False) -> Column:
@@ -93,7 +105,31 @@ def candidates(
     )
 
 
-def _features(found: DataFrame) -> tuple[DataFrame, list[str]]:
+def rule_label() -> Column:
+    """Of the rows of ``candidates``: true for a secret, false for a harmless finding, NULL for an unclear one.
+
+    A value assigned to a credential's name is a secret. Without such a name
+    near it, an ordinary word, a number, a mail address or a value assigned to
+    a name such as ``commit`` or ``id`` is harmless.
+    """
+    before = F.array_join("before", " ")
+    harmless = ~before.rlike(_CREDENTIAL_NEAR) & (F.col("value").rlike(_HARMLESS_VALUE) | before.rlike(_HARMLESS_NAME))
+    return F.when(follows_credential_name(F.col("before"), assigned=True), True).when(harmless, False)
+
+
+def learn_dictionary(docs: DataFrame, text_column: str = "text", n_words: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``n_words`` most frequent words of all texts, in lower case; of equally frequent ones the first by spelling.
+
+    Words are runs of three letters or more, so NULL and blank texts have none.
+    """
+    words = docs.select(F.explode(F.split(text_column, r"\P{L}+")).alias("word")).where(F.length("word") >= 3)
+    counts = words.groupBy(F.lower("word").alias("word")).count()
+    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(n_words).collect()]
+
+
+def _features(found: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[str]]:
+    parts = F.split("value", r"\P{L}+|(?<=\p{Ll})(?=\p{Lu})")
+    known = F.array_join(F.filter(parts, lambda part: F.lower(part).isin(dictionary)), "")
     kinds = F.regexp_replace("value", "[a-z]", "a")
     for pattern, kind in (("[A-Z]", "A"), ("[0-9]", "0"), ("[^aA0]", "-")):
         kinds = F.regexp_replace(kinds, pattern, kind)
@@ -104,7 +140,7 @@ def _features(found: DataFrame) -> tuple[DataFrame, list[str]]:
 
     named = {
         "f_length": length,
-        "f_dictionary": 1 - share(F.length(F.regexp_replace(F.lower("value"), "|".join(DICTIONARY), ""))),
+        "f_dictionary": share(F.length(known)),
         "f_slashes": share(F.regexp_count("value", F.lit(r"[/\\.]"))),
         "f_test_path": F.lower("path").rlike("test|example|sample|doc").cast("double"),
     }
@@ -118,34 +154,45 @@ def _features(found: DataFrame) -> tuple[DataFrame, list[str]]:
     return found.withColumn("kinds", kinds).withColumns(named | {"neighbours": words}), list(named)
 
 
-def train_filter(findings: DataFrame, max_findings: int = MAX_FINDINGS, seed: int = 0) -> PipelineModel | None:
+def _drawn(findings: DataFrame, wanted: int, seed: int) -> DataFrame:
+    """``wanted`` rows by the order of their hashes, or all if there are fewer.
+
+    Most rows go before sorting, so that one task can sort the others.
+    """
+    draw = F.xxhash64("value", "doc_id", "place", F.lit(seed))
+    one_in = max(findings.count() // (2 * wanted), 1)
+    return findings.where(F.pmod(draw, F.lit(one_in)) == 0).orderBy(draw, "value", "doc_id", "place").limit(wanted)
+
+
+def train_filter(
+    findings: DataFrame, dictionary: list[str], max_findings: int = MAX_FINDINGS, seed: int = 0
+) -> SecretFilter | None:
     """A forest fitted to labelled ``findings``: the columns of ``candidates`` and ``is_secret``.
 
     At most ``max_findings`` of them are used, half of each kind, chosen by a
-    hash of the value. Secrets are rare, so both kinds weigh the same in total.
-    Findings without a label teach nothing. None if there are not both secret
+    hash of value, id and place. Secrets are rare, so both kinds weigh the same
+    in total. Findings without a label teach nothing. None if there are not both secret
     and harmless ones, as nothing can then be told apart.
     """
-    order = (F.xxhash64("value", F.lit(seed)), "doc_id", "place")
-    secret, harmless = (findings.where(kind).orderBy(*order).limit(max_findings // 2) for kind in ("is_secret", "not is_secret"))
+    secret, harmless = (_drawn(findings.where(kind), max_findings // 2, seed) for kind in ("is_secret", "not is_secret"))
     chosen = secret.unionByName(harmless).withColumn("label", F.col("is_secret").cast("double")).checkpoint()
     counts = {row["label"]: row["count"] for row in chosen.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
     chosen = chosen.withColumn("weight", F.when(F.col("is_secret"), counts[0.0] / counts[1.0]).otherwise(1.0))
-    table, names = _features(chosen)
+    table, names = _features(chosen, dictionary)
     steps = [
         HashingTF(inputCol="neighbours", outputCol="neighbour_counts", numFeatures=NEIGHBOUR_FEATURES),
         VectorAssembler(inputCols=[*names, "neighbour_counts"], outputCol="features"),
         RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed, featureSubsetStrategy="onethird", weightCol="weight"),
     ]
-    return Pipeline(stages=steps).fit(table)
+    return SecretFilter(Pipeline(stages=steps).fit(table), dictionary)
 
 
-def filter_findings(found: DataFrame, model: PipelineModel | None) -> DataFrame:
+def filter_findings(found: DataFrame, model: SecretFilter | None) -> DataFrame:
     """``found`` with ``probability`` of being a secret and ``is_secret``; without a model all count as secrets."""
     if model is None:
         return found.withColumns({"probability": F.lit(1.0), "is_secret": F.lit(True)})
-    table, _ = _features(found)
-    scored = model.transform(table).withColumn("probability", vector_to_array("probability")[1])
+    table, _ = _features(found, model.dictionary)
+    scored = model.forest.transform(table).withColumn("probability", vector_to_array("probability")[1])
     return scored.select(*found.columns, "probability", (F.col("probability") > 0.5).alias("is_secret"))
