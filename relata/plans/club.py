@@ -697,6 +697,16 @@ JOIN club_players p ON p.player_id = ps.player_id
 """
 
 OWNERS_NOT_ATTENDING_SQL = f"({_OWNERS_SQL}) EXCEPT ({_ATTENDEES_SQL}) ORDER BY session_id"
+# The same rows for a published view: masking and removing repeats only once attendees are gone.
+OWNERS_NOT_ATTENDING_VIEW_SQL = f"""
+SELECT /*+ SHUFFLE_HASH(c, s, p) */ DISTINCT p.player_id, {_MASK3_SQL} AS masked_name, s.session_id, s.session_num
+FROM character_in_session cs
+JOIN club_characters c ON c.char_id = cs.char_id AND cs.is_npc = false
+ANTI JOIN player_in_session ps ON ps.session_id = cs.session_id AND ps.player_id = c.player_id
+JOIN club_sessions s ON s.session_id = cs.session_id
+JOIN club_players p ON p.player_id = c.player_id
+ORDER BY session_id
+"""
 GAME_MASTERS_SQL = f"({_ATTENDEES_SQL}) EXCEPT ({_OWNERS_SQL}) ORDER BY session_id"
 
 

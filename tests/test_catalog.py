@@ -28,3 +28,10 @@ def test_databases_of_others(spark, data_root, scratch):
     spark.sql("DROP TABLE theirs.kept")
     assert jobs.club_namespace_publish(spark, folder, database="theirs", replace_any=True).count() == 6
     assert os.path.isdir(f"{scratch}/theirs")
+
+
+def test_view_of_missing_owners_has_the_rows_of_its_report(spark, data_root):
+    con = duck_for(f"{data_root}/sf0.001")
+    view = jobs.report_views()["game_masters"]
+    assert "EXCEPT" not in view  # would mask and compare every attendee
+    assert rows(con.sql(view).fetchall()) == rows(con.sql(club.OWNERS_NOT_ATTENDING_SQL).fetchall())
