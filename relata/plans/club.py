@@ -162,7 +162,7 @@ def player_visits(club: Club) -> DataFrame:
 
 
 PLAYER_VISITS_SQL = """
-SELECT p.player_id, p.full_name, count(*)::BIGINT AS visits
+SELECT /*+ SHUFFLE_HASH(s, p) */ p.player_id, p.full_name, count(*)::BIGINT AS visits
 FROM club_sessions s
 JOIN player_in_session ps ON ps.session_id = s.session_id
 JOIN club_players p ON p.player_id = ps.player_id

@@ -35,3 +35,9 @@ def test_view_of_missing_owners_has_the_rows_of_its_report(spark, data_root):
     view = jobs.report_views()["game_masters"]
     assert "EXCEPT" not in view  # would mask and compare every attendee
     assert rows(con.sql(view).fetchall()) == rows(con.sql(club.OWNERS_NOT_ATTENDING_SQL).fetchall())
+
+
+def test_visits_view_does_not_sort_attendance(spark, data_root):
+    sql = over_files(jobs.report_views()["visits"], f"{data_root}/sf0.001")
+    plan = spark.sql(sql)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
