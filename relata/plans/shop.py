@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from relata.operators.expand import repeat_rows
 from relata.session import shared_dir
 from relata.operators.ordering import join_null_safe
+from relata.operators.spread import even_parts
 from relata.sources.tables import Shop
 
 
@@ -183,6 +184,24 @@ def _priced(units: DataFrame, shop: Shop) -> DataFrame:
     return units.join(products, "product_id").withColumn("revenue", F.col("units") * F.col("price"))
 
 
+def _orders_with_sums(shop: Shop, how: str) -> DataFrame:
+    """Orders with the ``units`` and ``revenue`` of their lines for existing products, joined by ``how``.
+
+    Most orders have few lines, so summing before the shuffle would hold nearly every
+    line in memory and save nothing. Lines and orders are dealt out by order instead.
+    """
+    parts = even_parts(shop.order_lines, shop.orders)
+    products = shop.products.select(F.col("id").alias("product_id"), "price")
+    sums = (
+        shop.order_lines.join(products, "product_id")
+        .select(F.col("order_id").alias("id"), "quantity", (F.col("quantity") * F.col("price")).alias("revenue"))
+        .repartition(parts, "id")
+        .groupBy("id")
+        .agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    return shop.orders.repartition(parts, "id").join(sums.hint("shuffle_hash"), "id", how)
+
+
 def daily_revenue(shop: Shop) -> DataFrame:
     """Revenue (quantity x price) of all sold lines per order date; NULL dates form one group."""
     return (
@@ -383,15 +402,10 @@ WHERE f.rn = 1
 
 def customer_spend(shop: Shop) -> DataFrame:
     """Every customer's order count and total spend; 0, never NULL."""
-    spend = (
-        _priced(_units_by(shop, ["order_id"]), shop)
-        .groupBy("order_id").agg(F.sum("revenue").alias("spend"))
-    )
     per_customer = (
-        shop.orders.select(F.col("id").alias("order_id"), "customer_id")
-        .join(spend, "order_id", "left")
+        _orders_with_sums(shop, "left")
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("spend").alias("spend"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("spend"))
     )
     zero = F.lit(0)
     return (

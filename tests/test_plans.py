@@ -5,6 +5,7 @@ import os
 import pytest
 
 from relata import jobs
+from relata.operators.spread import even_parts
 
 REPORTS = [
     "weekend_players", "finished_campaigns", "campaign_finishers", "characters_per_player",
@@ -30,6 +31,15 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 # one row per sales date, the k top rows, or a sorted final result.
 SINGLE_PARTITION_OK = {"daily_revenue_change", "top_players_by_visits"}
 
+# Reports that group nearly unique pairs, which must not pile up in tasks sized by compressed bytes.
+DEALT_OUT = [
+    "customer_spend",
+]
+
+# Reports that look up keys without sorting the rows that hold them.
+LOOKED_UP = [
+]
+
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -66,3 +76,21 @@ def test_filters_and_columns_reach_the_scan(spark, folder):
     assert "ReadSchema: struct<full_name:string,holiday_player:boolean>" in plan
     plan = _plan(jobs.daily_revenue(spark, folder))
     assert "ReadSchema: struct<product_id:bigint,order_id:bigint,quantity:bigint>" in plan
+
+
+@pytest.mark.parametrize("name", DEALT_OUT)
+def test_large_tables_are_dealt_out_by_rows(spark, folder, name):
+    assert "REPARTITION_BY_NUM" in _plan(getattr(jobs, name)(spark, folder))
+
+
+@pytest.mark.parametrize("name", LOOKED_UP)
+def test_lookups_do_not_sort(spark, folder, name):
+    plan = _plan(getattr(jobs, name)(spark, folder))
+    assert "ShuffledHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_parts_grow_with_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert even_parts(spark.range(10)) == cores
+    assert even_parts(spark.range(1000), spark.range(1), rows=10) == max(cores, 101)
