@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.masking import mask
 from relata.operators.ordering import number_rows, with_previous
+from relata.operators.spread import even_parts
 from relata.sources.tables import Club
 
 
@@ -366,22 +367,26 @@ def player_campaigns(club: Club) -> DataFrame:
     in a session of that campaign: ``sessions`` distinct sessions attended,
     ``records`` attendance rows (repeats counted, session copies not),
     ``first_date`` and ``last_date`` over the attended sessions' non-NULL
-    dates. Attendance is counted per (session, player) before it meets the
-    sessions, so a crowded session or a frequent player is one row per pair
-    at the join, and the final aggregation is partial on the map side.
+    dates. Attendance is dealt out by session and counted per (session, player)
+    before it meets the sessions. Each pair then stands once per campaign, so
+    the final aggregation only counts rows and is partial before its shuffle.
     """
-    pairs = club.attendance.where(F.col("player_id").isNotNull()).groupBy("session_id", "player_id").agg(
+    parts = even_parts(club.attendance)
+    pairs = club.attendance.where(F.col("player_id").isNotNull()).repartition(parts, "session_id").groupBy("session_id", "player_id").agg(
         F.count(F.lit(1)).alias("records")
     )
-    sessions = club.sessions.select("session_id", "campaign_id", "game_date").distinct()
+    dated = club.sessions.select("session_id", "campaign_id", "game_date").repartition(parts, "session_id")
+    sessions = dated.distinct().groupBy("session_id", "campaign_id").agg(
+        F.count(F.lit(1)).alias("dates"), F.min("game_date").alias("first"), F.max("game_date").alias("last")
+    )
     return (
-        pairs.join(sessions, "session_id")
+        pairs.join(sessions.hint("shuffle_hash"), "session_id")
         .groupBy("player_id", "campaign_id")
         .agg(
-            _bigint(F.count_distinct("session_id")).alias("sessions"),
-            _bigint(F.sum("records")).alias("records"),
-            F.min("game_date").alias("first_date"),
-            F.max("game_date").alias("last_date"),
+            _bigint(F.count(F.lit(1))).alias("sessions"),
+            _bigint(F.sum(F.col("records") * F.col("dates"))).alias("records"),
+            F.min("first").alias("first_date"),
+            F.max("last").alias("last_date"),
         )
     )
 
