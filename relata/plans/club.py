@@ -745,13 +745,16 @@ DISTINCT_BRIDGE_ROWS_SQL = "SELECT DISTINCT char_id, session_id, is_npc FROM cha
 def approx_campaign_attendees(club: Club, relative_error: float = 0.02) -> DataFrame:
     """Estimated distinct attendees per campaign, from HyperLogLog++ sketches.
 
-    Sketches are merged map-side, so no (campaign, player) pair is shuffled;
+    A sketch takes kilobytes, so attendance is dealt out by campaign first: each
+    task holds the sketches of its own campaigns instead of some of them all.
     ``relative_error`` is the sketch's standard error.
     """
-    sess = club.sessions.select("session_id", "campaign_id").distinct()
+    parts = even_parts(club.attendance)
+    sess = club.sessions.select("session_id", "campaign_id").repartition(parts, "session_id").distinct()
     return (
-        club.attendance.select("session_id", "player_id")
-        .join(sess, "session_id")
+        club.attendance.select("session_id", "player_id").repartition(parts, "session_id")
+        .join(sess.hint("shuffle_hash"), "session_id")
+        .repartition(parts, "campaign_id")
         .groupBy("campaign_id")
         .agg(F.approx_count_distinct("player_id", relative_error).cast("double").alias("attendees"))
     )
