@@ -573,14 +573,17 @@ FROM (SELECT DISTINCT * FROM club_sessions)
 
 # --- consistency between the two bridges --------------------------------------
 
+def _owner_records(club: Club) -> DataFrame:
+    """(session_id, player_id) of the owner of each non-NPC appearance, repeats kept."""
+    played = club.appearances.where(F.col("is_npc") == F.lit(False)).select("char_id", "session_id")
+    owners = club.characters.where(F.col("player_id").isNotNull()).select("char_id", "player_id")
+    # Looking owners up by hash spares sorting the appearances.
+    return played.join(owners.hint("shuffle_hash"), "char_id").select("session_id", "player_id")
+
+
 def _owned_appearances(club: Club) -> DataFrame:
     """Distinct (session_id, player_id) of owners of non-NPC appearances."""
-    pairs = (
-        club.appearances.where(F.col("is_npc") == F.lit(False))
-        .select("char_id", "session_id").distinct()
-    )
-    owners = club.characters.where(F.col("player_id").isNotNull()).select("char_id", "player_id")
-    return pairs.join(owners, "char_id").select("session_id", "player_id").distinct()
+    return _owner_records(club).distinct()
 
 
 def npc_flag_audit(club: Club) -> DataFrame:
@@ -602,14 +605,21 @@ WHERE cs.is_npc IS NULL OR cs.is_npc <> (c.player_id IS NULL)
 
 def attendance_mismatch(club: Club) -> DataFrame:
     """Per session, owners missing from attendance and attendees owning no appearing character."""
-    a = _owned_appearances(club).withColumn("in_a", F.lit(True))
-    b = club.attendance.select("session_id", "player_id").distinct().withColumn("in_b", F.lit(True))
-    both = a.join(b, ["session_id", "player_id"], "full")
+    owners = _owner_records(club).select("*", F.lit(True).alias("owns"), F.lit(False).alias("attends"))
+    attendees = club.attendance.select("session_id", "player_id", F.lit(False).alias("owns"), F.lit(True).alias("attends"))
+    people = (
+        owners.unionAll(attendees)
+        .repartition(even_parts(club.appearances, club.attendance), "session_id")
+        .groupBy("session_id", "player_id")
+        .agg(F.max("owns").alias("owns"), F.max("attends").alias("attends"))
+    )
+    # Records without a session agree with nothing.
+    agreed = F.col("owns") & F.col("attends") & F.col("session_id").isNotNull()
     return (
-        both.groupBy("session_id")
+        people.groupBy("session_id")
         .agg(
-            F.count(F.when(F.col("in_a") & F.col("in_b").isNull(), 1)).alias("owners_not_attending"),
-            F.count(F.when(F.col("in_b") & F.col("in_a").isNull(), 1)).alias("attendees_without_character"),
+            F.count_if(F.col("owns") & ~agreed).alias("owners_not_attending"),
+            F.count_if(F.col("attends") & ~agreed).alias("attendees_without_character"),
         )
         .where((F.col("owners_not_attending") > 0) | (F.col("attendees_without_character") > 0))
         .select(
