@@ -280,12 +280,8 @@ GROUP BY p.type_id, t.type_name
 
 def monthly_revenue(shop: Shop) -> DataFrame:
     """Distinct orders, units and revenue per calendar month of the order date."""
-    per_order = _priced(_units_by(shop, ["order_id", "order_date"]), shop)
-    per_order = per_order.groupBy("order_id", "order_date").agg(
-        F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
-    )
     return (
-        per_order.groupBy(F.trunc("order_date", "month").alias("month"))
+        _orders_with_sums(shop, "inner").groupBy(F.trunc("order_date", "month").alias("month"))
         .agg(
             _bigint(F.count(F.lit(1))).alias("orders"),
             _bigint(F.sum("units")).alias("units"),
