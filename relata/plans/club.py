@@ -320,12 +320,15 @@ LEFT JOIN ap ON ap.campaign_id = c.campaign_id
 
 def character_usage(club: Club) -> DataFrame:
     """Per character: appearances, distinct sessions, first and last date played."""
-    pairs = club.appearances.groupBy("char_id", "session_id").agg(F.count(F.lit(1)).alias("rows"))
-    dates = club.sessions.groupBy("session_id").agg(
+    parts = even_parts(club.appearances)
+    pairs = club.appearances.select("char_id", "session_id").repartition(parts, "session_id").groupBy("char_id", "session_id").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    dates = club.sessions.select("session_id", "game_date").repartition(parts, "session_id").groupBy("session_id").agg(
         F.min("game_date").alias("d_min"), F.max("game_date").alias("d_max")
     )
     usage = (
-        pairs.join(dates, "session_id", "left")
+        pairs.join(dates.hint("shuffle_hash"), "session_id", "left")
         .groupBy("char_id")
         .agg(
             F.sum("rows").alias("appearances"),

@@ -33,6 +33,7 @@ SINGLE_PARTITION_OK = {"daily_revenue_change", "top_players_by_visits"}
 
 # Reports that group nearly unique pairs, which must not pile up in tasks sized by compressed bytes.
 DEALT_OUT = [
+    "character_usage",
     "monthly_revenue",
     "attendance_mismatch",
     "approx_campaign_attendees",
