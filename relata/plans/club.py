@@ -593,7 +593,7 @@ def npc_flag_audit(club: Club) -> DataFrame:
     """Appearance rows whose NPC flag is NULL or disagrees with the character's ownership."""
     expected = club.characters.select("char_id", F.col("player_id").isNull().alias("expected_npc"))
     return (
-        club.appearances.join(expected, "char_id")
+        club.appearances.join(expected.hint("shuffle_hash"), "char_id")  # spares sorting the appearances
         .where(F.col("is_npc").isNull() | (F.col("is_npc") != F.col("expected_npc")))
         .select("char_id", "session_id", "is_npc", "expected_npc")
     )

@@ -43,6 +43,7 @@ DEALT_OUT = [
 
 # Reports that look up keys without sorting the rows that hold them.
 LOOKED_UP = [
+    "npc_flag_audit",
     "check_foreign_key",
 ]
 
