@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from relata.operators.similar import similar_texts
+from relata.operators.similar import similar_texts, sought_segments
 from relata.plans.onboarding import owner_suggestions
 
 
@@ -27,6 +27,12 @@ def test_all_similar_pairs_are_found(spark, max_edits):
     assert sorted(got) == sorted(want)
 
 
+def test_texts_are_sought_by_few_segments(spark):
+    # Two edits leave 5 places to look in texts of the same size, 4 at one character more or less and 3 at two.
+    texts = spark.createDataFrame([("abcdefghijklmnopqrstuvwxyz",)], "left_text string")
+    assert sought_segments(texts, 2).count() == 5 + 2 * 4 + 2 * 3
+
+
 def test_suggested_owners(spark):
     players = [(1, "Anna Petrova"), (2, "ANNA  PETROVA"), (3, "Anna Petrov"), (4, "Boris"), (4, "Doris"), (5, None), (6, "Иван Ли")]
     typed = ["anna petrova ", "Ana Petrova", "Anna Petrova", "Foris", "иван  лю", "Nobody", "  ", None, "Foris"]
