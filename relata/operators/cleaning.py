@@ -57,7 +57,8 @@ def _first_reason(spec: TableSpec) -> Column:
 def _orphan_reason(df: DataFrame, spec: TableSpec, kept: dict[str, DataFrame]) -> DataFrame:
     """Add ``_orphan``: the first reference column naming no kept parent row, or NULL.
 
-    Kept parents hold each key once, so the join repeats no row.
+    Kept parents hold each key once, so the join repeats no row. They are
+    looked up by hash, which spares sorting ``df``.
     """
     reason = F.lit(None).cast("string")
     flagged = df
@@ -66,7 +67,7 @@ def _orphan_reason(df: DataFrame, spec: TableSpec, kept: dict[str, DataFrame]) -
         if fk.parent not in kept:
             continue
         keys = kept[fk.parent].select(F.col(fk.parent_key).alias(fk.column)).withColumn(f"_ok{i}", F.lit(True))
-        flagged = flagged.join(keys, fk.column, "left")
+        flagged = flagged.join(keys.hint("shuffle_hash"), fk.column, "left")
         marks.append((i, fk.column))
     for i, column in reversed(marks):
         bad = F.col(column).isNotNull() & F.col(f"_ok{i}").isNull()

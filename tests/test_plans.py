@@ -5,7 +5,9 @@ import os
 import pytest
 
 from relata import jobs
+from relata.operators.cleaning import _orphan_reason
 from relata.operators.spread import even_parts
+from relata.sources.tables import CLUB_SPECS, load_club
 
 REPORTS = [
     "weekend_players", "finished_campaigns", "campaign_finishers", "characters_per_player",
@@ -101,3 +103,9 @@ def test_parts_grow_with_the_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     assert even_parts(spark.range(10)) == cores
     assert even_parts(spark.range(1000), spark.range(1), rows=10) == max(cores, 101)
+
+
+def test_kept_parents_are_looked_up_without_sorting(spark, folder):
+    tables = load_club(spark, folder).as_dict()
+    plan = _plan(_orphan_reason(tables["player_in_session"], CLUB_SPECS["player_in_session"], tables))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
