@@ -23,22 +23,12 @@ _LOW_HALF = 0xFFFFFFFF
 
 def replaced_key(key: Column, entity: str, secret: str) -> Column:
     """The new key for ``key``: a Feistel network whose rounds hash one half with the secret. NULL stays NULL."""
-
-    def scrambled(half: Column, step: Column) -> Column:
-        digest = F.sha2(F.concat_ws(":", F.lit(secret), F.lit(entity), step.cast("string"), half.cast("string")), 256)
-        return F.conv(F.left(digest, F.lit(8)), 16, 10).cast("bigint")
-
-    def swap(halves: Column, step: Column) -> Column:
-        return F.struct(
-            halves["right"].alias("left"),
-            halves["left"].bitwiseXOR(scrambled(halves["right"], step)).alias("right"),
-        )
-
-    halves = F.struct(F.shiftrightunsigned(key, 32).alias("left"), key.bitwiseAND(F.lit(_LOW_HALF)).alias("right"))
-    joined = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_ROUNDS)), halves, swap, lambda h: F.shiftleft(h["left"], 32).bitwiseOR(h["right"])
-    )
-    return F.when(key.isNotNull(), joined)
+    left, right = F.shiftrightunsigned(key, 32), key.bitwiseAND(F.lit(_LOW_HALF))
+    # Rounds written out become compiled code, which a loop over an array does not.
+    for step in range(1, _ROUNDS + 1):
+        digest = F.sha2(F.concat_ws(":", F.lit(secret), F.lit(entity), F.lit(str(step)), right.cast("string")), 256)
+        left, right = right, left.bitwiseXOR(F.conv(F.left(digest, F.lit(8)), 16, 10).cast("bigint"))
+    return F.shiftleft(left, 32).bitwiseOR(right)
 
 
 def shareable_tables(club: Club, secret: str) -> dict[str, DataFrame]:

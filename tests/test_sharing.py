@@ -42,3 +42,8 @@ def test_new_keys_depend_on_the_secret_and_entity_alone(spark):
     first, again, other_secret, other_entity = zip(*keys.select(*[c.alias(str(i)) for i, c in enumerate(new)]).collect())
     assert first == again and first[-1] is None
     assert len({*first, *other_secret, *other_entity}) == 3 * 5 + 1
+
+
+def test_new_keys_are_compiled(spark):
+    plan = spark.range(1).select(replaced_key(F.col("id"), "player", "one"))._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan
