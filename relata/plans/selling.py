@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relata.operators.ordering import number_rows
+from relata.operators.spread import even_parts
 from relata.plans.shop import DAILY_REVENUE_SQL, daily_revenue
 from relata.session import shared_dir
 from relata.sources.tables import Shop
@@ -23,13 +24,17 @@ def bought_together(shop: Shop, k: int = 5) -> DataFrame:
     """For every product, the ``k`` products most often in the same orders, by share of orders holding either.
 
     Repeated lines count once. Each pair is counted in one direction, partly
-    before the shuffle, and turned round afterwards.
+    before the shuffle, and turned round afterwards. Lines are dealt out by
+    order once, which serves all steps up to the pairs.
     """
     shared_dir(shop.orders.sparkSession)
+    parts = even_parts(shop.order_lines)
+    orders = shop.orders.select(F.col("id").alias("order_id")).repartition(parts, "order_id")
     bought = (
         shop.order_lines.select("order_id", "product_id")
-        .join(shop.orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
         .join(shop.products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+        .repartition(parts, "order_id")
+        .join(orders.hint("shuffle_hash"), "order_id", "left_semi")
         .distinct()
         .checkpoint()
     )
@@ -39,11 +44,11 @@ def bought_together(shop: Shop, k: int = 5) -> DataFrame:
         .groupBy("product_id", "other_id")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    sizes = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("size"))
+    sizes = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("size")).hint("shuffle_hash")
     either = F.col("size") + F.col("other_size") - F.col("orders")
     scored = (
         pairs.join(sizes, "product_id")
-        .join(sizes.select(F.col("product_id").alias("other_id"), F.col("size").alias("other_size")), "other_id")
+        .join(sizes.select(F.col("product_id").alias("other_id"), F.col("size").alias("other_size")).hint("shuffle_hash"), "other_id")
         .withColumn("similarity", F.col("orders") / either)
     )
     turned = F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id"))

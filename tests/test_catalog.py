@@ -7,7 +7,7 @@ import pytest
 from relata import jobs
 from relata.plans import club
 from relata.sources.catalog import over_files
-from tests.helpers import duck_for, rows
+from helpers import duck_for, rows
 
 
 def test_publishing_again_keeps_earlier_files(spark, data_root):

@@ -105,6 +105,10 @@ def test_parts_grow_with_the_rows(spark):
     assert even_parts(spark.range(1000), spark.range(1), rows=10) == max(cores, 101)
 
 
+def test_pairs_in_an_order_need_no_second_shuffle(spark, folder):
+    assert "Exchange hashpartitioning(order_id" not in _plan(jobs.bought_together(spark, folder))
+
+
 def test_kept_parents_are_looked_up_without_sorting(spark, folder):
     tables = load_club(spark, folder).as_dict()
     plan = _plan(_orphan_reason(tables["player_in_session"], CLUB_SPECS["player_in_session"], tables))
