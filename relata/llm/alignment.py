@@ -2,21 +2,22 @@
 
 A byte-level tokenizer (A) and a SentencePiece model (B) encode the same text.
 Both start a new token at a gap between words, so texts are cut there and every
-distinct piece is aligned once while it stays in use. Pieces are encoded many at
-a time; the character offsets of A's tokens and the spans of B's say which piece
-a token belongs to. Inside a piece, where a character may spread over several
-tokens, the bytes that each token decodes to give the exact edges.
+distinct piece is aligned once while it stays in use. Pieces are encoded and
+aligned many at a time. The bytes that each token decodes to give its exact edges,
+also where a character spreads over several tokens. Where a tokenizer changes the
+text, the character offsets of A's tokens and the spans of B's say which piece a
+token belongs to, so that only the changed pieces are set apart.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate, chain
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from relata.session import fresh_dir
 PAIRS_PER_BLOCK = 1 << 21
 # A gap after a word, but not one that ends the text.
 _GAP = re.compile(r"(?<=\S) (?!\Z)")
-_PIECES_TOGETHER = 200
+_PIECES_TOGETHER = 500
 _TEXTS_TOGETHER = 100
 _MERGE_AT = 1 << 22
 
@@ -51,30 +52,17 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def align(a_ids: list[int], a_sizes: list[int], b_ids: list[int], b_sizes: list[int]) -> Aligned:
-    """Aligns two token sequences over the same bytes; sizes are in bytes.
+class _Side:
+    """The tokens of one tokenizer: their bytes, and their ids as text with the sign that follows inside or after a group."""
 
-    Tokens are linked if they share a byte. A group ends where tokens of both sides end.
-    """
-    pairs, groups = [], []
-    i = j = a_from = b_from = 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    while True:
-        pairs.append(a_ids[i] << 32 | b_ids[j])
-        if a_end == b_end:
-            i, j = i + 1, j + 1
-            groups.append(",".join(map(str, a_ids[a_from:i])) + "|" + ",".join(map(str, b_ids[b_from:j])))
-            if i == len(a_ids):
-                break
-            a_from, b_from = i, j
-            a_end, b_end = a_end + a_sizes[i], b_end + b_sizes[j]
-        elif a_end < b_end:
-            i += 1
-            a_end += a_sizes[i]
-        else:
-            j += 1
-            b_end += b_sizes[j]
-    return Aligned(";".join(groups), array("Q", pairs).tobytes(), len(a_ids), len(b_ids), len(groups))
+    def __init__(self, spelled: dict[int, bytes], after_group: str):
+        self.spelled = spelled
+        self.sizes = np.zeros(max(spelled) + 1, np.int64)
+        self.sizes[list(spelled)] = list(map(len, spelled.values()))
+        self.names = np.array([[f"{i}{sign}" for i in range(len(self.sizes))] for sign in (",", after_group)], object)
+
+    def spell(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.spelled.__getitem__, ids))
 
 
 class TokenAligner:
@@ -89,7 +77,8 @@ class TokenAligner:
         self.b = SentencePieceProcessor(model_file=sentencepiece_path)
         alphabet = byte_alphabet()
         self.a_bytes = {i: bytes(alphabet[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = [self._b_bytes(i) for i in range(self.b.vocab_size())]
+        self.b_bytes = {i: self._b_bytes(i) for i in range(self.b.vocab_size())}
+        self.a_side, self.b_side = _Side(self.a_bytes, "|"), _Side(self.b_bytes, ";")
         # An aligned piece takes more memory than one with packed ids.
         self.pieces = RecentPieces(self._learn, GENERATION_BYTES // 3)
 
@@ -97,32 +86,83 @@ class TokenAligner:
         piece = self.b.id_to_piece(token_id)
         return bytes.fromhex(piece[3:5]) if self.b.is_byte(token_id) else piece.replace("▁", " ").encode()
 
-    def _align(self, spelled: str, a_ids: list[int], b_ids: list[int]) -> Aligned | None:
-        """None if the tokens do not spell the text."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if not a_ids or not b"".join(a_bytes) == b"".join(b_bytes) == spelled.encode():
-            return None
-        return align(a_ids, list(map(len, a_bytes)), b_ids, list(map(len, b_bytes)))
+    def _align(self, sizes: list[int], a_ids: list[int], b_ids: list[int]) -> list[Aligned]:
+        """Aligns the tokens of consecutive pieces of ``sizes`` bytes, at whose ends tokens of both sides end.
+
+        Tokens are linked if they share a byte. A group ends where tokens of both sides end.
+        """
+        a, b = np.asarray(a_ids), np.asarray(b_ids)
+        a_ends, b_ends = self.a_side.sizes[a].cumsum(), self.b_side.sizes[b].cumsum()
+        # Between two neighbouring edges lies exactly one linked pair.
+        edges = np.union1d(a_ends, b_ends)
+        i, j = a_ends.searchsorted(edges), b_ends.searchsorted(edges)
+        pairs = (a[i] << 32 | b[j]).astype("<u8").tobytes()
+        shared = edges[(a_ends[i] == edges) & (b_ends[j] == edges)]
+        a_group, b_group = shared.searchsorted(a_ends), shared.searchsorted(b_ends)
+        names = np.concatenate(
+            [self.a_side.names[(shared[a_group] == a_ends).astype(int), a], self.b_side.names[(shared[b_group] == b_ends).astype(int), b]]
+        )
+        names = names[np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")].tolist()
+        ends = np.cumsum(sizes)
+        cuts = np.stack([e.searchsorted(ends) + 1 for e in (a_ends, b_ends, shared, edges)], axis=1)
+        found = []
+        a_from = b_from = group_from = pair_from = 0
+        for a_to, b_to, group_to, pair_to in cuts.tolist():
+            groups = "".join(names[a_from + b_from : a_to + b_to])[:-1]
+            found.append(Aligned(groups, pairs[8 * pair_from : 8 * pair_to], a_to - a_from, b_to - b_from, group_to - group_from))
+            a_from, b_from, group_from, pair_from = a_to, b_to, group_to, pair_to
+        return found
 
     def _alone(self, spelled: str) -> Aligned | None:
-        return self._align(spelled, self.a.encode(spelled, add_special_tokens=False).ids, self.b.encode(spelled[1:]))
+        """None if the tokens do not spell the text."""
+        a_ids, b_ids = self.a.encode(spelled, add_special_tokens=False).ids, self.b.encode(spelled[1:])
+        data = spelled.encode()
+        if not a_ids or not self.a_side.spell(a_ids) == self.b_side.spell(b_ids) == data:
+            return None
+        return self._align([len(data)], a_ids, b_ids)[0]
+
+    def _spell_pieces(self, joined: str, ends: np.ndarray, a_ids: list[int], b_ids: list[int]) -> bool:
+        """Whether the tokens of both sides spell a text, and one ends wherever a piece does."""
+        data = joined.encode()
+        return all(
+            side.spell(ids) == data and np.isin(ends, side.sizes[ids].cumsum()).all()
+            for side, ids in ((self.a_side, a_ids), (self.b_side, b_ids))
+        )
+
+    def _right_ones(self, group: list[str]) -> tuple[list[str], list[int], list[int]]:
+        """The pieces that their own tokens spell on both sides, and these tokens."""
+        joined = "".join(group)
+        a = self.a.encode(joined, add_special_tokens=False)
+        b = self.b.encode(joined[1:], return_type="proto").pieces
+        # A's offsets count characters, B's spans bytes, and those without the first space.
+        a_cuts = np.searchsorted([first for first, _ in a.offsets], list(accumulate(map(len, group)))).tolist()
+        b_cuts = np.searchsorted([p.begin for p in b], [n - 1 for n in accumulate(len(p.encode()) for p in group)]).tolist()
+        a_ids, b_ids = a.ids, [p.id for p in b]
+        right, a_right, b_right = [], [], []
+        for piece, a_from, a_to, b_from, b_to in zip(group, [0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts):
+            a_own, b_own = a_ids[a_from:a_to], b_ids[b_from:b_to]
+            if self.a_side.spell(a_own) == self.b_side.spell(b_own) == piece.encode():
+                right.append(piece)
+                a_right += a_own
+                b_right += b_own
+        return right, a_right, b_right
 
     def _learn(self, pieces: list[str]) -> list[Aligned | None]:
-        found: dict[str, Aligned | None] = {}
+        found: dict[str, Aligned] = {}
         plain = [p for p in pieces if p[1:] and p[1:].strip() == p[1:]]
+        # Pieces that a tokenizer may change come first, so that they share few groups with others.
+        plain.sort(key=lambda p: is_normalized("NFKC", p))
         for at in range(0, len(plain), _PIECES_TOGETHER):
             group = plain[at : at + _PIECES_TOGETHER]
             joined = "".join(group)
-            a = self.a.encode(joined, add_special_tokens=False)
-            b = self.b.encode(joined[1:], return_type="proto").pieces
-            # A's offsets count characters, B's spans bytes, and those without the first space.
-            a_cuts = np.searchsorted([first for first, _ in a.offsets], list(accumulate(map(len, group))))
-            b_cuts = np.searchsorted([p.begin for p in b], [n - 1 for n in accumulate(len(p.encode()) for p in group)])
-            a_ids, b_ids = a.ids, [p.id for p in b]
-            a_from = b_from = 0
-            for piece, a_to, b_to in zip(group, a_cuts.tolist(), b_cuts.tolist()):
-                found[piece] = self._align(piece, a_ids[a_from:a_to], b_ids[b_from:b_to])
-                a_from, b_from = a_to, b_to
+            a_ids = self.a.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+            b_ids = self.b.encode(joined[1:])
+            sizes = [len(p.encode()) for p in group]
+            if not self._spell_pieces(joined, np.cumsum(sizes), a_ids, b_ids):
+                group, a_ids, b_ids = self._right_ones(group)
+                sizes = [len(p.encode()) for p in group]
+            if group:
+                found.update(zip(group, self._align(sizes, a_ids, b_ids)))
         return [found.get(p) or self._alone(p) for p in pieces]
 
     def align_texts(self, texts: list[str | None]) -> list[Aligned | None]:

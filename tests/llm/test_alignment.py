@@ -56,6 +56,24 @@ def test_pieces_align_like_whole_texts(aligner):
     assert 1500 < some < 3000
 
 
+def test_spans_are_only_needed_where_a_tokenizer_changes_the_text():
+    aligner, asked = TokenAligner(A, B), []
+
+    class Recorder:
+        def encode(self, text, **options):
+            asked.append(options)
+            return model.encode(text, **options)
+
+    model, aligner.b = aligner.b, Recorder()
+    # Made-up texts; the model changes signs of the second one.
+    for text, spans in (("Some plain words, and zwölf more.", False), ("some of\ufb01ce words\u2026 and a \u2581 sign", True)):
+        asked.clear()
+        got = aligner.align_texts([text])[0]
+        assert ({"return_type": "proto"} in asked) == spans
+        a, b, links, groups = plain_alignment(TokenAligner(A, B), text)
+        assert (got.groups, got.n_a, got.n_b) == (groups, len(a), len(b)) if a else got is None
+
+
 @pytest.mark.parametrize("pairs_per_block", [12, 1 << 21])
 def test_counts_cover_all_documents(spark, odd_docs, aligner, pairs_per_block):
     docs = odd_docs.where("length(text) < 1000 or text is null")
