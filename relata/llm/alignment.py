@@ -1,8 +1,8 @@
 """Aligning the tokens of two tokenizers, and counting which tokens stand for each other.
 
 A byte-level tokenizer (A) and a SentencePiece model (B) encode the same text.
-Both start a new token at a gap between words, so texts are cut there and every
-distinct piece is aligned once while it stays in use. Pieces are encoded and
+Both start a new token at a gap between words and at a sign after a letter, so
+texts are cut there and every distinct piece is aligned once while it stays in use. Pieces are encoded and
 aligned many at a time. The bytes that each token decodes to give its exact edges,
 also where a character spreads over several tokens. Where a tokenizer changes the
 text, the character offsets of A's tokens and the spans of B's say which piece a
@@ -28,8 +28,9 @@ from relata.llm.encoding import GENERATION_BYTES, RecentPieces
 from relata.session import fresh_dir
 
 PAIRS_PER_BLOCK = 1 << 21
-# A gap after a word, but not one that ends the text.
-_GAP = re.compile(r"(?<=\S) (?!\Z)")
+# Before a gap after a word, but not one that ends the text; and before signs that end a word.
+_CUT = re.compile(r"(?= )(?<=\S)(?! \Z)|(?=[!-&(-/:-@\[-`{-~]+(?: |\Z))(?<=[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff])")
+_WORD = " a"  # any word of one token
 _PIECES_TOGETHER = 500
 _TEXTS_TOGETHER = 100
 _MERGE_AT = 1 << 22
@@ -114,12 +115,17 @@ class TokenAligner:
         return found
 
     def _alone(self, spelled: str) -> Aligned | None:
-        """None if the tokens do not spell the text."""
-        a_ids, b_ids = self.a.encode(spelled, add_special_tokens=False).ids, self.b.encode(spelled[1:])
-        data = spelled.encode()
-        if not a_ids or not self.a_side.spell(a_ids) == self.b_side.spell(b_ids) == data:
+        """None if the tokens do not spell the text. Signs are encoded behind a word, as they stand in texts."""
+        word = "" if spelled.startswith(" ") else _WORD
+        whole = word + spelled
+        a_ids, b_ids = self.a.encode(whole, add_special_tokens=False).ids, self.b.encode(whole[1:])
+        if not a_ids or not self.a_side.spell(a_ids) == self.b_side.spell(b_ids) == whole.encode():
             return None
-        return self._align([len(data)], a_ids, b_ids)[0]
+        if word:
+            if not self.a_bytes[a_ids[0]] == self.b_bytes[b_ids[0]] == word.encode():
+                return None
+            a_ids, b_ids = a_ids[1:], b_ids[1:]
+        return self._align([len(spelled.encode())], a_ids, b_ids)[0]
 
     def _spell_pieces(self, joined: str, ends: np.ndarray, a_ids: list[int], b_ids: list[int]) -> bool:
         """Whether the tokens of both sides spell a text, and one ends wherever a piece does."""
@@ -149,7 +155,7 @@ class TokenAligner:
 
     def _learn(self, pieces: list[str]) -> list[Aligned | None]:
         found: dict[str, Aligned] = {}
-        plain = [p for p in pieces if p[1:] and p[1:].strip() == p[1:]]
+        plain = [p for p in pieces if p.startswith(" ") and p[1:] and p[1:].strip() == p[1:]]
         # Pieces that a tokenizer may change come first, so that they share few groups with others.
         plain.sort(key=lambda p: is_normalized("NFKC", p))
         for at in range(0, len(plain), _PIECES_TOGETHER):
@@ -167,9 +173,7 @@ class TokenAligner:
 
     def align_texts(self, texts: list[str | None]) -> list[Aligned | None]:
         """One alignment per text; None if it is empty or a tokenizer does not spell it as it is."""
-        cut = [_GAP.split(" " + t) if t else [] for t in texts]
-        for pieces in cut:
-            pieces[1:] = [" " + p for p in pieces[1:]]
+        cut = [_CUT.split(" " + t) if t else [] for t in texts]
         known = self.pieces.including(chain.from_iterable(cut))
         return [self._joined(text, [known[p] for p in pieces]) if text else None for text, pieces in zip(texts, cut)]
 
