@@ -25,6 +25,8 @@ _GAPS = ("\u0120", "\u010a")  # how byte-level vocabularies write a space and a
 _SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
 # The pattern of tokenizers that look at words, digits and signs alone and drop white space.
 WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Where such a tokenizer always cuts: a sign after a letter. Apostrophes are left out, as they may open an ending.
+_SIGN_AFTER_LETTER = re.compile(r"(?<=[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff])[!-&(-/:-@\[-`{-~]")
 
 
 class RecentPieces(Generic[Value]):
@@ -81,6 +83,8 @@ class TextEncoder:
             and steps[0].get("invert") is True
             and {n["type"] for n in normalizer.get("normalizers", [])} <= {"NFC", "Replace", "Lowercase"}
         )
+        self.lowers = "Lowercase" in {n["type"] for n in normalizer.get("normalizers", [])}
+        self.added = [t["content"].lower() for t in parts.get("added_tokens", [])]
         self.separator, self.separator_id = next(
             (
                 (t["content"], t["id"])
@@ -138,6 +142,19 @@ class TextEncoder:
             return None  # more white space beside the gap, which the tokenizer may take together with it
         return piece if piece.startswith("\n") else " " + piece
 
+    def _in_few_pieces(self, text: str) -> str:
+        """A text with the same tokens whose pieces repeat more often: signs stand apart from words, in small letters."""
+        small = text.lower()
+        if any(token in small for token in self.added):
+            return text
+        if self.lowers:
+            try:
+                text.encode("latin-1")  # beyond these characters, case may depend on what stands beside them
+                text = small
+            except UnicodeEncodeError:
+                pass
+        return _SIGN_AFTER_LETTER.sub(r" \g<0>", text)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of every text."""
         if not (self.keeps_gaps or self.drops_gaps):
@@ -146,7 +163,7 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         if self.drops_gaps:
-            cut = [t.replace("\n", " ").split(" ") for t in texts]
+            cut = [self._in_few_pieces(t).replace("\n", " ").split(" ") for t in texts]
             ids_of = self.pieces.including(chain.from_iterable(cut)).__getitem__
             return [b"".join(map(ids_of, pieces)) for pieces in cut]
         cut = [t.replace("\n", " \n").split(" ") for t in texts]

@@ -30,3 +30,13 @@ def test_frequent_pieces_stay_and_memory_is_bounded():
         assert known["often"] == "OFTEN" and known[f"rare {i}"] == f"RARE {i}"
         assert len(pieces.young) + len(pieces.old) < 600
     assert learned.count("often") == 1
+
+
+def test_words_are_encoded_once_whatever_their_case_and_signs():
+    encoder = TextEncoder(os.path.join(FOLDER, "word_bpe_49k.json"))
+    # Made-up texts: the last two hold a special token's string and letters whose case depends on others.
+    texts = ["Über über, ÜBER! über...", "it's IT'S, it,'s a.b", "Über,<|ENDOFTEXT|>, a<|endoftext|>.", "ΟΔΟΣ, J\u030c, İ."]
+    encoder.encode(texts[:1])
+    assert set(encoder.pieces.young) == {"über", ",", "!", "..."}
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(b, "<u2").tolist() for b in encoder.encode(texts)] == want
